@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxoffice.operators import issue
+from boxoffice.operators import deletes, inserts, issue
 from boxoffice.plans.outputs import write_and_read
 from boxoffice.schema import read_feed, read_tables
 
@@ -30,3 +30,62 @@ def issue_tickets_from_commands(spark: SparkSession, data_dir: str) -> DataFrame
     t = read_tables(spark, data_dir)
     ticket, outcomes = issue.issue_tickets_from_commands(t, read_feed(spark, data_dir, "command_lines"))
     return write_and_read(spark, "issue_tickets_from_commands", {"ticket": ticket, "outcomes": outcomes}, "outcomes")
+
+
+def _write(spark: SparkSession, job: str, t_new, changed: list[str], outcomes: DataFrame) -> DataFrame:
+    frames = {name: getattr(t_new, name) for name in changed}
+    frames["outcomes"] = outcomes
+    return write_and_read(spark, job, frames, "outcomes")
+
+
+def insert_spectators_from_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    new, outcomes = inserts.insert_spectators_from_commands(t, read_feed(spark, data_dir, "command_lines"))
+    return _write(spark, "insert_spectators_from_commands", new, ["spectator"], outcomes)
+
+
+def insert_events_from_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    new, outcomes = inserts.insert_events_from_commands(t, read_feed(spark, data_dir, "command_lines"))
+    return _write(spark, "insert_events_from_commands", new, ["event"], outcomes)
+
+
+def delete_spectators_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    reqs = deletes.spectator_delete_requests(read_feed(spark, data_dir, "command_lines"))
+    new, outcomes = deletes.delete_spectators(t, reqs, guard="valid")
+    return _write(spark, "delete_spectators_guarded", new, ["spectator", "ticket"], outcomes)
+
+
+def delete_spectators_any_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    reqs = deletes.spectator_delete_requests(read_feed(spark, data_dir, "command_lines"))
+    new, outcomes = deletes.delete_spectators(t, reqs, guard="any")
+    return _write(spark, "delete_spectators_any_ticket", new, ["spectator"], outcomes.drop("n_tickets_deleted"))
+
+
+def delete_events_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    reqs = deletes.event_delete_requests(read_feed(spark, data_dir, "command_lines"))
+    new, outcomes = deletes.delete_events(t, reqs, match="ecode", audit_sno=1)
+    return _write(spark, "delete_events_with_audit", new, ["event", "ticket", "cancel"], outcomes)
+
+
+def delete_events_audit_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    reqs = deletes.event_delete_requests(read_feed(spark, data_dir, "command_lines"))
+    new, outcomes = deletes.delete_events(t, reqs, match="tno", audit_sno=None)
+    return _write(spark, "delete_events_audit_holders", new, ["event", "ticket", "cancel"], outcomes)
+
+
+def delete_events_if_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    reqs = deletes.event_delete_requests(read_feed(spark, data_dir, "command_lines"))
+    new, outcomes = deletes.delete_events_if_cancelled(t, reqs)
+    return _write(spark, "delete_events_if_cancelled", new, ["event", "ticket"], outcomes)
+
+
+def restore_audited_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    new, outcomes = inserts.restore_audited_tickets(t)
+    return _write(spark, "restore_audited_tickets", new, ["ticket"], outcomes)

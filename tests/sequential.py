@@ -62,3 +62,194 @@ def issue_one_by_one(tickets, events, spectators, requests, base):
             if ecode is not None and sno is not None:
                 pairs.add((ecode, sno))
     return out
+
+
+def delete_spectators_one_by_one(spectators, tickets, cancels, lines, guard):
+    alive = {s["sno"] for s in spectators}
+    cancelled = {c["tno"] for c in cancels}
+    held = {}
+    for t in tickets:
+        if t["sno"] is not None:
+            held.setdefault(t["sno"], []).append(t["tno"])
+    out = {}
+    for row in sorted(lines, key=lambda r: r["seq"]):
+        line = row["line"]
+        if not line.startswith("C") or "#" not in line:
+            continue
+        sno = parse_int(fields_of(line)[0])
+        if sno is None:
+            out[row["seq"]] = (None, "rejected", "invalid_input", 0)
+        elif sno not in alive:
+            out[row["seq"]] = (sno, "noop", None, 0)
+        else:
+            mine = held.get(sno, [])
+            blocked = bool(mine) if guard == "any" else any(t not in cancelled for t in mine)
+            if blocked:
+                out[row["seq"]] = (sno, "refused", None, 0)
+            else:
+                alive.discard(sno)
+                out[row["seq"]] = (sno, "applied", None, len(mine))
+                held.pop(sno, None)
+    return out
+
+
+def delete_events_one_by_one(events, tickets, cancels, lines, match):
+    alive = {e["ecode"] for e in events}
+    cancel_codes = {c["ecode"] for c in cancels}
+    cancelled = {c["tno"] for c in cancels}
+    by_event = {}
+    for t in tickets:
+        if t["ecode"] is not None:
+            by_event.setdefault(t["ecode"], []).append(t)
+    out, audit = {}, []
+    for row in sorted(lines, key=lambda r: r["seq"]):
+        line = row["line"]
+        if not line.startswith("D") or "#" not in line:
+            continue
+        code = fields_of(line)[0]
+        if code not in alive:
+            out[row["seq"]] = (code, "noop", 0, 0)
+            continue
+        mine = by_event.pop(code, [])
+        if match == "ecode":
+            logged = [] if code in cancel_codes else [(t["tno"], code, 1) for t in mine]
+        else:
+            logged = [(t["tno"], code, t["sno"]) for t in mine if t["sno"] is not None and t["tno"] not in cancelled]
+        audit += logged
+        for tno, c, s in logged:
+            cancel_codes.add(c)
+            cancelled.add(tno)
+        alive.discard(code)
+        out[row["seq"]] = (code, "applied", len(logged), len(mine))
+    return out, audit
+
+
+def _ymd(text):
+    import datetime as dt
+
+    m = re.match(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", text or "")
+    if not m:
+        return None
+    try:
+        return dt.date(int(m[1]), int(m[2]), int(m[3]))
+    except ValueError:
+        return None
+
+
+def _hms(text):
+    m = re.match(r"^([0-9]{1,2}):([0-5][0-9])(:([0-5][0-9]))?$", text or "")
+    if not m or int(m[1]) >= 24:
+        return None
+    return f"{int(m[1]):02d}:{m[2]}:{m[4] or '00'}"
+
+
+def insert_spectators_one_by_one(spectators, lines):
+    taken = {s["sno"] for s in spectators}
+    out = {}
+    for row in sorted(lines, key=lambda r: r["seq"]):
+        line = row["line"]
+        if not line.startswith("A") or "#" not in line:
+            continue
+        f = fields_of(line)
+        sno = parse_int(f[0]) if f else None
+        if len(f) < 3:
+            out[row["seq"]] = (sno, "rejected", "malformed")
+        elif sno is None:
+            out[row["seq"]] = (None, "rejected", "invalid_input")
+        elif len(f[1].rstrip(" ")) > 20 or len(f[2].rstrip(" ")) > 20:
+            out[row["seq"]] = (sno, "rejected", "value_too_long")
+        elif sno in taken:
+            out[row["seq"]] = (sno, "rejected", "spectator_pkey")
+        else:
+            taken.add(sno)
+            out[row["seq"]] = (sno, "applied", None)
+    return out
+
+
+def insert_events_one_by_one(events, lines):
+    taken = {e["ecode"] for e in events}
+    out = {}
+    for row in sorted(lines, key=lambda r: r["seq"]):
+        line = row["line"]
+        if not line.startswith("B") or "#" not in line:
+            continue
+        f = fields_of(line)
+        code = f[0]
+        if len(f) < 6:
+            out[row["seq"]] = (code, "rejected", "malformed")
+            continue
+        day = _ymd(f[3])
+        if len(code) != 4 or day is None or (day.year, day.month) != (2024, 7):
+            out[row["seq"]] = (code, "skipped", None)
+            continue
+        t, cap = _hms(f[4]), parse_int(f[5])
+        if len(f[1].rstrip(" ")) > 20 or len(f[2].rstrip(" ")) > 20:
+            reason = "value_too_long"
+        elif t is None or cap is None:
+            reason = "invalid_input"
+        elif not -32768 <= cap <= 32767:
+            reason = "out_of_range"
+        elif not 1 <= cap <= 1000:
+            reason = "check_emax"
+        elif t < "09:00:00":
+            reason = "check_etime"
+        elif code in taken:
+            reason = "pk_event_ecode"
+        else:
+            reason = None
+            taken.add(code)
+        out[row["seq"]] = (code, "applied" if reason is None else "rejected", reason)
+    return out
+
+
+def delete_events_if_cancelled_one_by_one(events, tickets, spectators, cancels, lines):
+    alive = {e["ecode"] for e in events}
+    snos = {s["sno"] for s in spectators}
+    cancelled_holders = {c["sno"] for c in cancels}
+    by_event = {}
+    for t in tickets:
+        if t["ecode"] is not None:
+            by_event.setdefault(t["ecode"], []).append(t)
+    out = {}
+    for row in sorted(lines, key=lambda r: r["seq"]):
+        line = row["line"]
+        if not line.startswith("D") or "#" not in line:
+            continue
+        code = fields_of(line)[0]
+        if code not in alive:
+            out[row["seq"]] = (code, "noop", 0)
+        elif any(t["sno"] in snos and t["sno"] not in cancelled_holders for t in by_event.get(code, [])):
+            out[row["seq"]] = (code, "refused", 0)
+        else:
+            alive.discard(code)
+            out[row["seq"]] = (code, "applied", len(by_event.pop(code, [])))
+    return out
+
+
+def restore_one_by_one(tickets, events, spectators, cancels):
+    live = {t["tno"] for t in tickets}
+    pairs = {(t["ecode"], t["sno"]) for t in tickets if t["ecode"] is not None and t["sno"] is not None}
+    codes = {e["ecode"] for e in events}
+    snos = {s["sno"] for s in spectators}
+    first = {}
+    for c in cancels:
+        if c["tno"] in live:
+            continue
+        k = (c["tno"], c["ecode"], c["sno"])
+        first[k] = min(first.get(k, c["cdate"]), c["cdate"])
+    out = {}
+    for k in sorted(first, key=lambda k: (first[k], *k)):
+        tno, ecode, sno = k
+        if tno in live:
+            out[k] = ("rejected", "ticket_pkey")
+        elif (ecode, sno) in pairs:
+            out[k] = ("rejected", "ticket_composite_spec_event")
+        elif ecode not in codes:
+            out[k] = ("rejected", "ticket_fk_ecode")
+        elif sno not in snos:
+            out[k] = ("rejected", "ticket_fk_sno")
+        else:
+            out[k] = ("applied", None)
+            live.add(tno)
+            pairs.add((ecode, sno))
+    return out
