@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxoffice.operators import deletes, inserts, issue
+from boxoffice.operators import deletes, inserts, issue, updates
 from boxoffice.plans.outputs import write_and_read
 from boxoffice.schema import read_feed, read_tables
 
@@ -89,3 +89,15 @@ def restore_audited_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     new, outcomes = inserts.restore_audited_tickets(t)
     return _write(spark, "restore_audited_tickets", new, ["ticket"], outcomes)
+
+
+def update_events_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    new, outcomes = updates.update_events(t, read_feed(spark, data_dir, "event_updates"), only_if_changed=False)
+    return _write(spark, "update_events_with_audit", new, ["event", "cancel"], outcomes)
+
+
+def update_events_only_if_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    new, outcomes = updates.update_events(t, read_feed(spark, data_dir, "event_updates"), only_if_changed=True)
+    return _write(spark, "update_events_only_if_changed", new, ["event", "cancel"], outcomes)

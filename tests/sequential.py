@@ -253,3 +253,69 @@ def restore_one_by_one(tickets, events, spectators, cancels):
             live.add(tno)
             pairs.add((ecode, sno))
     return out
+
+
+def update_one_by_one(events, tickets, updates, only_if_changed):
+    import datetime as dt
+
+    value_cols = ["edesc", "elocation", "edate", "etime", "emax"]
+    logged_cols = ["elocation", "edate", "etime"]
+    rows = {e["ecode"]: dict(e) for e in events}
+    tix = {}
+    for t in tickets:
+        if t["ecode"] is not None:
+            tix.setdefault(t["ecode"], []).append(t)
+    out, audit = {}, []
+    for u in sorted(updates, key=lambda u: u["seq"]):
+        code, sc = u["ecode"], u["set_columns"]
+        if code not in rows:
+            out[u["seq"]] = ("noop", None, 0)
+            continue
+        cur = rows[code]
+        new = dict(cur)
+        for c in value_cols:
+            if c in sc:
+                new[c] = u[c]
+        new_code = pad(u["new_ecode"]) if "ecode" in sc else code
+        change = "ecode" in sc and new_code != code
+
+        def long_text(v, n):
+            return v is not None and len(v.rstrip(" ")) > n
+
+        if ("edesc" in sc and long_text(u["edesc"], 20)) or ("elocation" in sc and long_text(u["elocation"], 20)) or (
+            "ecode" in sc and long_text(u["new_ecode"], 4)
+        ):
+            reason = "value_too_long"
+        elif "ecode" in sc and u["new_ecode"] is None:
+            reason = "not_null"
+        elif new["edate"] is not None and not (dt.date(2024, 7, 1) <= new["edate"] < dt.date(2024, 8, 1)):
+            reason = "check_edate"
+        elif new["emax"] is not None and not 1 <= new["emax"] <= 1000:
+            reason = "check_emax"
+        elif new["etime"] is not None and new["etime"] < "09:00:00":
+            reason = "check_etime"
+        elif change and new_code in rows:
+            reason = "pk_event_ecode"
+        elif change and tix.get(code):
+            reason = "ticket_fk_ecode"
+        else:
+            if only_if_changed:
+                logs = any(c in sc and new[c] != cur[c] for c in logged_cols)
+            else:
+                logs = any(c in sc for c in logged_cols)
+            if logs and any(t["sno"] is None for t in tix.get(code, [])):
+                reason = "cancel_not_null"
+            else:
+                reason = None
+        if reason is not None:
+            out[u["seq"]] = ("rejected", reason, 0)
+            continue
+        mine = tix.get(code, []) if logs else []
+        audit += [(t["tno"], code, t["sno"]) for t in mine]
+        new["ecode"] = new_code
+        del rows[code]
+        rows[new_code] = new
+        if change and code in tix:
+            tix[new_code] = tix.pop(code)
+        out[u["seq"]] = ("applied", None, len(mine))
+    return out, audit, rows
