@@ -96,7 +96,7 @@ WITH r AS (
 )
 SELECT seq, length(f[1]) = 4 AS code_ok,
   COALESCE(regexp_full_match(f[4], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-    AND year(TRY_CAST(strptime(f[4], '%Y-%m-%d') AS DATE)) = 2024
-    AND month(TRY_CAST(strptime(f[4], '%Y-%m-%d') AS DATE)) = 7, FALSE) AS date_ok
+    AND year(CAST(try_strptime(f[4], '%Y-%m-%d') AS DATE)) = 2024
+    AND month(CAST(try_strptime(f[4], '%Y-%m-%d') AS DATE)) = 7, FALSE) AS date_ok
 FROM r WHERE len(f) >= 6
 """

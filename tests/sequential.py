@@ -319,3 +319,52 @@ def update_one_by_one(events, tickets, updates, only_if_changed):
             tix[new_code] = tix.pop(code)
         out[u["seq"]] = ("applied", None, len(mine))
     return out, audit, rows
+
+
+def split_csv_line(line):
+    import csv
+
+    fields = next(csv.reader([line], skipinitialspace=True))
+    return [f.strip(" ") or None for f in fields]
+
+
+def ingest_event_lines_one_by_one(events, lines):
+    taken = {e["ecode"] for e in events}
+    seen = {}
+    for row in lines:
+        seen.setdefault((row["src_file"], row["line_no"]), row["line"])
+    out = {}
+    for key in sorted(seen):
+        line = seen[key]
+        if line.strip(" ") == "":
+            out[key] = (None, "skipped", None)
+            continue
+        f = split_csv_line(line)
+        if len(f) != 6:
+            out[key] = (None, "rejected", "malformed")
+            continue
+        code, desc, loc, day, tm, cap = f
+        long_code = code is not None and len(code) > 4
+        stored_code = code if long_code else pad(code)
+        d, t, c = _ymd(day), _hms(tm), parse_int(cap)
+        if long_code or (desc and len(desc) > 20) or (loc and len(loc) > 20):
+            reason = "value_too_long"
+        elif (day is not None and d is None) or (tm is not None and t is None) or (cap is not None and c is None):
+            reason = "invalid_input"
+        elif c is not None and not -32768 <= c <= 32767:
+            reason = "out_of_range"
+        elif code is None:
+            reason = "not_null"
+        elif d is not None and (d.year, d.month) != (2024, 7):
+            reason = "check_edate"
+        elif c is not None and not 1 <= c <= 1000:
+            reason = "check_emax"
+        elif t is not None and t < "09:00:00":
+            reason = "check_etime"
+        elif stored_code in taken:
+            reason = "pk_event_ecode"
+        else:
+            reason = None
+            taken.add(stored_code)
+        out[key] = (stored_code, "applied" if reason is None else "rejected", reason)
+    return out
