@@ -33,12 +33,14 @@ SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 def _first_new_key(checked: DataFrame, stored_keys: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Adds `dup`: true for rows (with NULL `reason`) whose key is stored or taken by an earlier such row."""
-    ok = checked.where(F.col("reason").isNull())
     order_struct = F.struct(*order)
+    # Conditional minimum over all rows, filtered after the aggregate, so the
+    # optimiser never copies the parsing expressions into a pushed-down filter.
     firsts = (
-        ok.join(stored_keys, key, "left_anti")
-        .groupBy(key)
-        .agg(F.min(order_struct).alias("_first"))
+        checked.groupBy(key)
+        .agg(F.min(F.when(F.col("reason").isNull(), order_struct)).alias("_first"))
+        .where(F.col("_first").isNotNull())
+        .join(stored_keys, key, "left_anti")
         .select(F.col("_first").alias("_ord"), F.lit(True).alias("_is_first"))
     )
     marked = checked.withColumn("_ord", order_struct).join(firsts, "_ord", "left")
