@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.columns import code_too_long, field, pad_code, parse_long
 from boxoffice.operators.numbering import number_in_order
 from boxoffice.schema import Tables
+from boxoffice.session import cut_lineage
 from boxoffice.sources.commands import requests_of
 
 
@@ -81,7 +82,9 @@ def issue_tickets(t: Tables, requests: DataFrame, reuse_numbers: bool = True) ->
     `seq` order gets M + k, M the highest live ticket number (with
     `reuse_numbers=False`, the highest number ever used, audited ones too).
     """
-    decided = decide_ticket_requests(t, requests)
+    # Decisions are materialised once: the numbering, the outcomes and the new
+    # ticket table all read them, and a recomputed stage must see the same rows.
+    decided = cut_lineage(decide_ticket_requests(t, requests))
     base = highest_ticket_number(t, reuse_numbers)
     accepted = number_in_order(decided.where(F.col("reason").isNull()).select("seq"), "seq")
     numbered = accepted.select("seq", (F.col("k") + F.lit(base)).alias("tno"))
