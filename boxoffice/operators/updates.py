@@ -23,11 +23,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import breaks_edate, breaks_emax, breaks_etime, first_reason, pad_code, too_long
 from boxoffice.operators.joins import spread_join
+from boxoffice.operators.ordered import previous_in_key
 from boxoffice.schema import CODE_LEN, TEXT_LEN, Tables
 from boxoffice.session import cut_lineage
 
@@ -205,17 +206,20 @@ def _really_changed(stored_event: DataFrame, applied: DataFrame) -> DataFrame:
     """(seq, ecode) of applied requests that change the venue, date or time of their event.
 
     The value before a request is the last applied assignment of that column
-    before it, else the stored value.  Requests that change something are
-    only ever applied for events without holderless tickets, whose tickets
-    are then logged.
+    before it, else the stored value.  Each (request, assigned column) becomes
+    one row, and its predecessor comes from the skew-safe previous-row helper,
+    so a busy event is spread over several tasks.
     """
-    w = Window.partitionBy("ecode").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    cur = stored_event.select("ecode", *[F.col(c).alias(f"stored_{c}") for c in LOGGED_COLUMNS])
-    rows = applied.select("seq", "ecode", *[F.col(f"a_{c}") for c in LOGGED_COLUMNS], *LOGGED_COLUMNS).join(cur, "ecode", "left")
-    changed = F.lit(False)
-    for c in LOGGED_COLUMNS:
-        prev_struct = F.last(F.when(F.col(f"a_{c}"), F.struct(F.col(c).alias("v"))), ignorenulls=True).over(w)
-        rows = rows.withColumn(f"prev_{c}", prev_struct)
-        before = F.when(F.col(f"prev_{c}").isNotNull(), F.col(f"prev_{c}.v")).otherwise(F.col(f"stored_{c}"))
-        changed = changed | (F.col(f"a_{c}") & ~F.col(c).eqNullSafe(before))
-    return rows.where(changed).select("seq", "ecode")
+    stack = ", ".join(
+        f"'{c}', a_{c}, CAST({c} AS STRING)" for c in LOGGED_COLUMNS
+    )
+    assigned = applied.selectExpr("seq", "ecode", f"stack({len(LOGGED_COLUMNS)}, {stack}) AS (col, is_set, value)").where(
+        F.col("is_set")
+    ).withColumn("present", F.lit(True))
+    with_prev = previous_in_key(assigned.drop("is_set"), ["ecode", "col"], "seq", ["value", "present"])
+    stored = stored_event.selectExpr(
+        "ecode", f"stack({len(LOGGED_COLUMNS)}, " + ", ".join(f"'{c}', CAST({c} AS STRING)" for c in LOGGED_COLUMNS) + ") AS (col, stored)"
+    )
+    before = F.when(F.col("prev_present").isNotNull(), F.col("prev_value")).otherwise(F.col("stored"))
+    changed = with_prev.join(stored, ["ecode", "col"], "left").select("seq", "ecode", (~F.col("value").eqNullSafe(before)).alias("changed"))
+    return changed.groupBy("seq", "ecode").agg(F.max(F.col("changed").cast("int")).alias("c")).where(F.col("c") == 1).select("seq", "ecode")
