@@ -25,3 +25,20 @@ def test_number_in_order_is_gapless(spark):
     df = spark.createDataFrame([(s,) for s in seqs], "seq long")
     got = {r["seq"]: r["k"] for r in number_in_order(df, "seq", partitions=9).collect()}
     assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
+
+
+def test_asof_last_and_sum_match_a_scan(spark):
+    from boxoffice.operators.asof import asof_last, asof_sum
+
+    rng = random.Random(11)
+    # Made-up timeline: key "hot" carries most events; queries fall between and on event times.
+    events = [("hot" if rng.random() < 0.7 else f"k{rng.randrange(5)}", t * 2, rng.choice([1, -1]), f"v{t}") for t in range(2000)]
+    queries = [("hot" if rng.random() < 0.5 else f"k{rng.randrange(7)}", rng.randrange(4100), i) for i in range(1500)]
+    ev = spark.createDataFrame(events, "key string, t long, w long, v string")
+    q = spark.createDataFrame(queries, "key string, t long, qid long")
+    last = {r["qid"]: (r["found"], r["last_v"]) for r in asof_last(q, ev, ["key"], "t", ["v"], partitions=6).collect()}
+    sums = {r["qid"]: r["total"] for r in asof_sum(q, ev, ["key"], "t", "w", partitions=6).collect()}
+    for key, t, qid in queries:
+        before = [e for e in events if e[0] == key and e[1] < t]
+        assert last[qid] == ((True, max(before, key=lambda e: e[1])[3]) if before else (False, None))
+        assert sums[qid] == sum(e[2] for e in before)
