@@ -368,3 +368,140 @@ def ingest_event_lines_one_by_one(events, lines):
             taken.add(stored_code)
         out[key] = (stored_code, "applied" if reason is None else "rejected", reason)
     return out
+
+
+def apply_log_one_by_one(events, spectators, tickets, cancels, lines, as_of):
+    """The whole command log applied line by line; returns (tables, outcomes, reports)."""
+    import datetime as dt
+
+    arity = {"A": 3, "B": 6, "C": 1, "D": 1, "E": 2, "F": 0, "G": 0, "H": 1, "I": 1, "J": 1, "K": 1, "L": 0, "X": 0}
+    ev = {e["ecode"]: dict(e) for e in events}
+    sp = {s["sno"]: dict(s) for s in spectators}
+    tk = {t["tno"]: dict(t) for t in tickets}
+    cn = [dict(c) for c in cancels]
+    outcomes, reports = {}, {k: [] for k in "FGHIJK"}
+
+    def per_event():
+        counts = {}
+        for t in tk.values():
+            if t["ecode"] in ev:
+                counts[t["ecode"]] = counts.get(t["ecode"], 0) + 1
+        return counts
+
+    for row in sorted(lines, key=lambda r: r["seq"]):
+        seq, line = row["seq"], row["line"]
+        op = line[0] if line else None
+        f = fields_of(line) or []
+        if not EDGE_WS.sub("", line) or op not in arity:
+            outcomes[seq] = (op, "skipped", None)
+            continue
+        if arity[op] > 0 and ("#" not in line or len(f) < arity[op]):
+            outcomes[seq] = (op, "rejected", "malformed")
+            continue
+        status, reason = "applied", None
+        if op == "A":
+            sno = parse_int(f[0])
+            if sno is None:
+                status, reason = "rejected", "invalid_input"
+            elif len(f[1].rstrip(" ")) > 20 or len(f[2].rstrip(" ")) > 20:
+                status, reason = "rejected", "value_too_long"
+            elif sno in sp:
+                status, reason = "rejected", "spectator_pkey"
+            else:
+                sp[sno] = {"sno": sno, "sname": f[1][:20], "semail": f[2][:20]}
+        elif op == "B":
+            code, day, tm, cap = f[0], _ymd(f[3]), _hms(f[4]), parse_int(f[5])
+            if len(code) != 4 or day is None or (day.year, day.month) != (2024, 7):
+                status = "skipped"
+            elif len(f[1].rstrip(" ")) > 20 or len(f[2].rstrip(" ")) > 20:
+                status, reason = "rejected", "value_too_long"
+            elif tm is None or cap is None:
+                status, reason = "rejected", "invalid_input"
+            elif not -32768 <= cap <= 32767:
+                status, reason = "rejected", "out_of_range"
+            elif not 1 <= cap <= 1000:
+                status, reason = "rejected", "check_emax"
+            elif tm < "09:00:00":
+                status, reason = "rejected", "check_etime"
+            elif code in ev:
+                status, reason = "rejected", "pk_event_ecode"
+            else:
+                ev[code] = {"ecode": code, "edesc": f[1][:20], "elocation": f[2][:20], "edate": day, "etime": tm, "emax": cap}
+        elif op == "C":
+            sno = parse_int(f[0])
+            cancelled = {c["tno"] for c in cn}
+            if sno is None:
+                status, reason = "rejected", "invalid_input"
+            elif sno not in sp:
+                status = "noop"
+            elif any(t["sno"] == sno and t["tno"] not in cancelled for t in tk.values()):
+                status = "refused"
+            else:
+                del sp[sno]
+                tk = {k: t for k, t in tk.items() if t["sno"] != sno}
+        elif op == "D":
+            code = f[0]
+            if code not in ev:
+                status = "noop"
+            else:
+                mine = [t for t in tk.values() if t["ecode"] == code]
+                if not any(c["ecode"] == code for c in cn):
+                    cn += [{"tno": t["tno"], "ecode": code, "sno": 1, "cdate": as_of, "cuser": "admin"} for t in mine]
+                del ev[code]
+                tk = {k: t for k, t in tk.items() if t["ecode"] != code}
+        elif op == "E":
+            sno = parse_int(f[1])
+            code = f[0]
+            if sno is None:
+                status, reason = "rejected", "invalid_input"
+            elif len(code.rstrip(" ")) > 4:
+                status, reason = "rejected", "value_too_long"
+            else:
+                code = pad(code)
+                if any(t["ecode"] == code and t["sno"] == sno for t in tk.values()):
+                    status, reason = "rejected", "ticket_composite_spec_event"
+                elif code not in ev:
+                    status, reason = "rejected", "ticket_fk_ecode"
+                elif sno not in sp:
+                    status, reason = "rejected", "ticket_fk_sno"
+                else:
+                    tno = max(tk, default=0) + 1
+                    tk[tno] = {"tno": tno, "ecode": code, "sno": sno}
+        elif op == "F":
+            groups = {}
+            for t in tk.values():
+                if t["ecode"] in ev and t["sno"] in sp:
+                    e = ev[t["ecode"]]
+                    k = (e["elocation"], e["edate"])
+                    groups[k] = groups.get(k, 0) + (1 if e["elocation"] is not None else 0)
+            reports["F"] += [(seq, loc, day, n) for (loc, day), n in groups.items()]
+        elif op in ("G", "H"):
+            for code, n in per_event().items():
+                if op == "G" or code == f[0]:
+                    reports[op].append((seq, code, ev[code]["edesc"], n))
+        elif op == "I":
+            sno = parse_int(f[0])
+            if sno is None:
+                status, reason = "rejected", "invalid_input"
+            else:
+                for t in tk.values():
+                    if t["sno"] == sno and sno in sp and t["ecode"] in ev:
+                        e = ev[t["ecode"]]
+                        reports["I"].append((seq, sp[sno]["sname"], e["ecode"], e["edate"], e["elocation"], e["etime"], e["edesc"], sno))
+        elif op == "J":
+            tno = parse_int(f[0])
+            if tno is None:
+                status, reason = "rejected", "invalid_input"
+            elif tno in tk and tk[tno]["ecode"] in ev and tk[tno]["sno"] in sp:
+                t = tk[tno]
+                hits = [c for c in cn if c["tno"] == tno]
+                name = sp[t["sno"]]["sname"]
+                reports["J"] += [(seq, tno, name, t["ecode"], tno, "CANCELLED") for _ in hits] or [(seq, tno, name, t["ecode"], None, "VALID")]
+        elif op == "K":
+            reports["K"] += [(seq, c["tno"], c["ecode"], c["sno"], c["cdate"], c["cuser"]) for c in cn if c["ecode"] == f[0]]
+        elif op == "L":
+            ev, sp, tk, cn = {}, {}, {}, []
+        elif op == "X":
+            status = "noop"
+        outcomes[seq] = (op, status, reason)
+    return (ev, sp, tk, cn), outcomes, reports
