@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxoffice.operators.joins import spread_join
 from boxoffice.schema import Tables
 
 
@@ -489,7 +488,3 @@ SELECT tno, ecode, sno, cdate, cuser, COUNT(*) AS n_copies FROM cancel_log
 GROUP BY ALL HAVING COUNT(*) >= 2
 """
 
-
-def hot_key_cancel_rows(cancel: DataFrame, keys: DataFrame, key: str = "ecode") -> DataFrame:
-    """Cancellation rows matching a frame of requested keys, with the key spread over several tasks."""
-    return spread_join(cancel, keys, [key])
