@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from boxoffice.functions.columns import (
     breaks_emax,
     breaks_etime,
+    code_too_long,
     fit_text,
     field,
     first_reason,
+    pad_code,
     parse_long,
     parse_time,
     parse_ymd,
@@ -149,81 +151,106 @@ def insert_events_from_commands(t: Tables, command_lines: DataFrame) -> tuple[Ta
 # ---------------------------------------------------------------------------
 
 
-def restore_audited_tickets(t: Tables, max_rounds: int = 64) -> tuple[Tables, DataFrame]:
-    """Re-insert tickets that survive only in the audit log, keeping their old numbers.
+def insert_tickets(t: Tables, candidates: DataFrame, max_rounds: int = 64) -> tuple[Tables, DataFrame]:
+    """Insert tickets that already carry numbers, deciding them one by one in `ord` order.
 
-    Candidates are the distinct (tno, ecode, sno) of audit rows whose number
-    is not a live ticket, decided in order of earliest audit date, then tno,
-    ecode, sno.  A candidate needs a free number and a free (event, holder)
-    pair, and existing references.  Two keys interact, so acceptance runs in
-    rounds: each round accepts every remaining valid candidate that comes
-    first on both its number and its pair, then drops the candidates those
-    accepted ones block.  The first remaining candidate is always accepted,
-    so the rounds end; typical logs need very few.  Outcomes: (tno, ecode,
-    sno, status, reason).
+    `candidates` has (tno, ecode, sno, ord) with `ord` unique and orderable.
+    First failing rule: 'not_null' (no number), 'value_too_long' (code over 4),
+    'ticket_pkey' (number taken), 'ticket_composite_spec_event' (event and
+    holder pair taken; pairs with a NULL never conflict), 'ticket_fk_ecode',
+    'ticket_fk_sno' (NULL references pass).  Two keys interact, so acceptance
+    runs in rounds: each round accepts every remaining valid candidate that
+    comes first on both its number and its pair, then drops the candidates
+    those accepted ones block.  The first remaining candidate is always
+    accepted, so the rounds end.  Outcomes: (tno, ecode, sno, ord, status, reason).
     """
-    cands = (
-        t.cancel.join(t.ticket.select("tno"), "tno", "left_anti")
-        .groupBy("tno", "ecode", "sno")
-        .agg(F.min("cdate").alias("first_cdate"))
-        .withColumn("ord", F.struct("first_cdate", "tno", "ecode", "sno"))
+    code_long = F.coalesce(code_too_long("ecode"), F.lit(False))
+    cands = candidates.select(
+        "tno", F.when(~code_long, pad_code("ecode")).alias("ecode"), F.col("ecode").alias("raw_ecode"), "sno", "ord",
+        first_reason((F.col("tno").isNull(), "not_null"), (code_long, "value_too_long")).alias("early"),
     )
+    has_pair = F.col("ecode").isNotNull() & F.col("sno").isNotNull()
     stored_pairs = t.ticket.where(F.col("ecode").isNotNull() & F.col("sno").isNotNull()).select("ecode", "sno").distinct()
     flagged = (
-        cands.join(t.event.select("ecode", F.lit(True).alias("ev")), "ecode", "left")
+        cands.join(t.ticket.select("tno", F.lit(True).alias("tno_stored")).distinct(), "tno", "left")
+        .join(t.event.select("ecode", F.lit(True).alias("ev")), "ecode", "left")
         .join(t.spectator.select("sno", F.lit(True).alias("sp")), "sno", "left")
         .join(stored_pairs.withColumn("in_book", F.lit(True)), ["ecode", "sno"], "left")
+        .withColumn("ev_ok", F.col("ecode").isNull() | F.col("ev").isNotNull())
+        .withColumn("sp_ok", F.col("sno").isNull() | F.col("sp").isNotNull())
     )
     flagged = cut_lineage(flagged)
-    remaining = flagged.where(F.col("ev").isNotNull() & F.col("sp").isNotNull() & F.col("in_book").isNull()).select(
-        "tno", "ecode", "sno", "ord"
-    )
+    remaining = flagged.where(
+        F.col("early").isNull() & F.col("tno_stored").isNull() & F.col("in_book").isNull() & F.col("ev_ok") & F.col("sp_ok")
+    ).select("tno", "ecode", "sno", "ord", has_pair.alias("has_pair"))
     accepted_parts = []
     for _ in range(max_rounds):
         if remaining.isEmpty():
             break
         first_t = remaining.groupBy("tno").agg(F.min("ord").alias("ord")).withColumn("ft", F.lit(True))
-        first_p = remaining.groupBy("ecode", "sno").agg(F.min("ord").alias("ord")).withColumn("fp", F.lit(True))
+        first_p = remaining.where("has_pair").groupBy("ecode", "sno").agg(F.min("ord").alias("ord")).withColumn("fp", F.lit(True))
         now = (
             remaining.join(first_t.select("ord", "ft"), "ord", "left")
             .join(first_p.select("ord", "fp"), "ord", "left")
-            .where(F.col("ft").isNotNull() & F.col("fp").isNotNull())
-            .select("tno", "ecode", "sno", "ord")
+            .where(F.col("ft").isNotNull() & (F.col("fp").isNotNull() | ~F.col("has_pair")))
+            .select("tno", "ecode", "sno", "ord", "has_pair")
         )
         now = cut_lineage(now)
         accepted_parts.append(now)
         remaining = cut_lineage(
-            remaining.join(now.select("tno"), "tno", "left_anti").join(now.select("ecode", "sno"), ["ecode", "sno"], "left_anti")
+            remaining.join(now.select("tno"), "tno", "left_anti").join(
+                now.where("has_pair").select("ecode", "sno"), ["ecode", "sno"], "left_anti"
+            )
         )
     else:
         if not remaining.isEmpty():
-            raise RuntimeError(f"restore_audited_tickets needs more than {max_rounds} rounds")
+            raise RuntimeError(f"insert_tickets needs more than {max_rounds} rounds")
 
-    accepted = flagged.select("tno", "ecode", "sno", "ord").limit(0)
+    accepted = flagged.select("tno", "ecode", "sno", "ord", has_pair.alias("has_pair")).limit(0)
     for part in accepted_parts:
         accepted = accepted.unionByName(part)
     acc_t = accepted.select(F.col("tno"), F.col("ord").alias("acc_ord_t"))
-    acc_p = accepted.select("ecode", "sno", F.col("ord").alias("acc_ord_p"))
+    acc_p = accepted.where("has_pair").select("ecode", "sno", F.col("ord").alias("acc_ord_p"))
     judged = flagged.join(accepted.select("ord", F.lit(True).alias("accepted")), "ord", "left").join(acc_t, "tno", "left").join(
         acc_p, ["ecode", "sno"], "left"
     )
     reason = first_reason(
-        (F.col("acc_ord_t").isNotNull() & (F.col("acc_ord_t") < F.col("ord")), "ticket_pkey"),
+        (F.col("early").isNotNull(), "__early"),
+        (F.col("tno_stored").isNotNull() | (F.col("acc_ord_t").isNotNull() & (F.col("acc_ord_t") < F.col("ord"))), "ticket_pkey"),
         (F.col("in_book").isNotNull() | (F.col("acc_ord_p").isNotNull() & (F.col("acc_ord_p") < F.col("ord"))), "ticket_composite_spec_event"),
-        (F.col("ev").isNull(), "ticket_fk_ecode"),
-        (F.col("sp").isNull(), "ticket_fk_sno"),
+        (~F.col("ev_ok"), "ticket_fk_ecode"),
+        (~F.col("sp_ok"), "ticket_fk_sno"),
     )
     outcomes = judged.select(
         "tno",
-        "ecode",
+        F.coalesce("ecode", "raw_ecode").alias("ecode"),
         "sno",
+        "ord",
         F.when(F.col("accepted").isNotNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
-        F.when(F.col("accepted").isNull(), reason).alias("reason"),
+        F.when(F.col("accepted").isNull(), F.when(reason == "__early", F.col("early")).otherwise(reason)).alias("reason"),
     )
     ticket = t.ticket.unionByName(accepted.select("tno", "ecode", "sno"))
     return t.replace(ticket=ticket), outcomes
 
 
+def restore_audited_tickets(t: Tables, max_rounds: int = 64) -> tuple[Tables, DataFrame]:
+    """Re-insert tickets that survive only in the audit log, keeping their old numbers.
+
+    Candidates are the distinct (tno, ecode, sno) of audit rows whose number
+    is not a live ticket, decided in order of earliest audit date, then tno,
+    ecode, sno, by :func:`insert_tickets`.  Outcomes: (tno, ecode, sno,
+    status, reason).
+    """
+    cands = (
+        t.cancel.join(t.ticket.select("tno"), "tno", "left_anti")
+        .groupBy("tno", "ecode", "sno")
+        .agg(F.min("cdate").alias("first_cdate"))
+        .select("tno", "ecode", "sno", F.struct("first_cdate", "tno", "ecode", "sno").alias("ord"))
+    )
+    new, outcomes = insert_tickets(t, cands, max_rounds)
+    return new, outcomes.drop("ord")
+
+
 def clean_tables(t: Tables) -> Tables:
     """The four tables emptied, schemas kept."""
     return t.replace(**{name: df.limit(0) for name, df in t.items()})
