@@ -6,6 +6,7 @@ from boxoffice.sources.rows import load_rows
 
 
 def test_event_rows(spark):
+    # Made-up rows covering padding, trailing-space excess and each conversion failure.
     good, bad = load_rows(
         spark,
         "event",
