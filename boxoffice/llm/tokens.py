@@ -49,8 +49,10 @@ class TextIds(dict):
         return b"".join(map(self.__getitem__, data.lower().split()))
 
 
-#: One for each worker process, kept from task to task.
-text_ids = lru_cache(maxsize=1)(TextIds)
+@lru_cache(maxsize=1)
+def text_ids(definition: str) -> TextIds:
+    """One for each worker process, kept from task to task."""
+    return TextIds(definition)
 
 
 def token_ids(text: Column, tokenizer_file: str, end_id: int) -> Column:
