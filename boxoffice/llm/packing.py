@@ -36,28 +36,24 @@ BATCH_ROWS = 1 << 16
 def fill(needs: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, int]:
     """A sequence number for each row of `needs` (one column per limit), and how many sequences there are."""
     kinds, kind_of = np.unique(needs, axis=0, return_inverse=True)
-    if len(kinds) and (kinds > limits).any():
+    if (kinds > limits).any():
         raise ValueError("an example is larger than a sequence")
     waiting = np.argsort(kind_of.ravel(), kind="stable")
     left = np.bincount(kind_of.ravel(), minlength=len(kinds))
     first = np.cumsum(left) - left
-    demand = kinds / limits
+    kinds, demand = kinds.T.copy(), (kinds / limits).T.copy()
     into, n = np.empty(len(needs), np.int64), 0
-    while len(kinds):
-        room, open_kinds = limits.copy(), np.arange(len(kinds))
-        while True:
-            open_kinds = open_kinds[(left[open_kinds] > 0) & (kinds[open_kinds] <= room).all(axis=1)]
-            if not len(open_kinds):
-                break
-            best = open_kinds[np.argmax(demand[open_kinds] @ (room / limits))]
+    while left.any():
+        if (left == 0).mean() > 0.2:
+            kinds, demand, first, left = (x[..., left > 0] for x in (kinds, demand, first, left))
+        room, fits = limits.copy(), left > 0
+        while fits.any():
+            best = np.argmax(np.where(fits, (room / limits) @ demand, -1.0))
             left[best] -= 1
             into[waiting[first[best] + left[best]]] = n
-            room = room - kinds[best]
+            room = room - kinds[:, best]
+            fits = (left > 0) & (kinds <= room[:, None]).all(axis=0)
         n += 1
-        if not left.any():
-            break
-        if (left == 0).mean() > 0.5:
-            kinds, demand, first, left = (x[left > 0] for x in (kinds, demand, first, left))
     return into, n
 
 

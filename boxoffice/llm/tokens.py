@@ -11,32 +11,46 @@ from __future__ import annotations
 import struct
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_300_000
+
+#: Byte-level vocabularies spell a byte as the Latin-1 character of that code, but invisible ones from 256 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(_INVISIBLE)}
 
 
 class TextIds(dict):
-    """Maps words in lower case to their ids, four bytes each, least significant first."""
+    """Maps words, with ASCII letters in lower case, to their ids: four bytes each, least significant first."""
 
     def __init__(self, definition: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            # Nothing to normalise or split, so the vocabulary can be asked at once.
+            ids = [x.id for x in self.model.tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        return self.encode(text)
+
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(b".,:;!?")
         if len(stem) < len(word) and stem[-1:].isalnum():
             ids = self[stem] + self[word[len(stem) :]]
         else:
-            ids = self.encode(word.decode())
+            ids = self.encode_word(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
