@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_300_000
+CACHED_WORDS = 600_000
 
 #: Byte-level vocabularies spell a byte as the Latin-1 character of that code, but invisible ones from 256 on.
 _INVISIBLE = [*range(33), *range(127, 161), 173]
@@ -51,9 +51,8 @@ class TextIds(dict):
             ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = self.encode_word(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+        if len(self) < CACHED_WORDS:  # frequent words turn up early
+            self[word] = ids
         return ids
 
     def of_text(self, text: str | None) -> bytes:
