@@ -7,11 +7,10 @@ together with their host.  A line is removed if it stands in more than
 `max_documents` different documents of its host.
 
 Different is the point: copies of one good document must not condemn each
-other.  Exact copies count once.  Near copies share most of their lines, hence
-mostly their smallest line hash too, so documents are grouped by that hash and
-the groups count by how evenly they share the line: `(sum n)^2 / sum n^2`,
-which is the number of documents when all differ and about one when nearly all
-are near copies.
+other.  Exact copies count once.  Near copies consist of shared lines almost
+wholly, whereas boilerplate also stands in pages that are mostly their own.  Only
+such pages are counted: those where lines shared by more than `max_documents`
+documents make up less than half of the text.
 
 A few per-document rules come first (`base_failed`): fewer than `MIN_WORDS`
 words, or more than half of the words in repeated three-word windows.
@@ -102,25 +101,26 @@ def document_statistics(docs: DataFrame, text: str = "text", host: str = "source
 def depleted_documents(stats: DataFrame, max_documents: int, min_kept_share: float) -> DataFrame:
     """`_doc` of documents that keep under `min_kept_share` of their characters once frequent lines are gone."""
     distinct = stats.where(F.size("_lines") > 0).groupBy("_doc").agg(F.any_value("_lines").alias("_lines"))
-    lines = distinct.select(
-        "_doc", F.array_min(F.transform("_lines", lambda x: x["line"])).alias("_like"), F.explode("_lines").alias("x")
-    ).select("_doc", "_like", "x.line", "x.chars")
-    frequent = (
-        lines.groupBy("line", "_like")
-        .agg(F.count_distinct("_doc").cast("double").alias("n"))
-        .groupBy("line")
-        .agg((F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("documents"))
-        .where(F.col("documents") > max_documents)
-        .select("line", F.lit(True).alias("frequent"))
-    )
-    kept = F.sum(F.when(F.col("frequent").isNull(), F.col("chars")).otherwise(0))
-    return (
-        lines.join(small(cut_lineage(frequent)), "line", "left")
+    lines = distinct.select("_doc", F.explode("_lines").alias("x")).groupBy("_doc", "x.line")
+    lines = lines.agg(F.sum("x.chars").alias("chars"))
+    shared = lines.groupBy("line").count().where(F.col("count") > max_documents).select("line", F.lit(True).alias("shared"))
+    shared_chars = F.when(F.col("shared"), F.col("chars"))
+    profile = (
+        lines.join(small(cut_lineage(shared)), "line", "left")
         .groupBy("_doc")
-        .agg((kept / F.sum("chars")).alias("share"))
-        .where(F.col("share") < min_kept_share)
-        .select("_doc")
+        .agg(
+            F.sum("chars").alias("all"),
+            F.sum(shared_chars).alias("in_shared"),
+            F.collect_list(F.when(F.col("shared"), F.struct("line", "chars"))).alias("lines"),
+        )
+        .where("in_shared > 0")
     )
+    profile = cut_lineage(profile)
+    ordinary = profile.where(2 * F.col("in_shared") < F.col("all")).select(F.explode("lines.line").alias("line"))
+    frequent = cut_lineage(ordinary.groupBy("line").count().where(F.col("count") > max_documents).select("line"))
+    removed = profile.select("_doc", "all", F.explode("lines").alias("x")).select("_doc", "all", "x.*")
+    removed = removed.join(small(frequent), "line", "left_semi").groupBy("_doc", "all").agg(F.sum("chars").alias("removed"))
+    return removed.where(1 - F.col("removed") / F.col("all") < min_kept_share).select("_doc")
 
 
 def judge_documents(

@@ -134,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_row
 
     found = docs.select("doc_id", "text").join(small(sample), "doc_id").select("label", "text")
     found = found.mapInPandas(rows, "label double, x array<double>").orderBy("x", "label").toPandas()
-    return fit(np.array(found["x"].tolist()).reshape(len(found), -1), found["label"].to_numpy())
+    return fit(np.array(found["x"].tolist()).reshape(len(found), len(CLASSES) + 5), found["label"].to_numpy())
 
 
 def quality_score(text: Column, model: Trees) -> Column:

@@ -1,0 +1,94 @@
+"""URL verdicts, chat formatting and embeddings, and every operator on empty and irregular tables made up here."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+import corpus_pipeline
+from boxoffice.llm import chat_format, license_scan, url_filters, vector_groups
+from boxoffice.llm.components import connected_components
+
+
+def test_cascade_is_exact_on_its_universe(spark):
+    keys = spark.range(3000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % 5 == 0).alias("listed"))
+    cascade = url_filters.BloomCascade(keys)
+    assert keys.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0 and len(cascade.levels) > 1
+
+
+def test_url_rules(spark):
+    urls = ["http://A.Example.net/en/x", "https://example.net/de", "http://q.org/fr/1?x=/", "ftp://bad.com", "//none", None, "http://x.bad.com#a"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    domains = spark.createDataFrame([("bad.com",), ("unseen.org",)], "domain string")
+    judged = url_filters.judge_urls(pages, ["example.net/en/", "org/fr/"], ["net/"], domains).orderBy("page_id").collect()
+    assert [r.rule for r in judged] == ["example.net/en/", "net/", "org/fr/", None, None, None, None]
+    assert [r.verdict for r in judged] == ["allow", "block", "allow", "block", "allow", "allow", "block"]
+    assert (judged[0].host, judged[0].path, judged[5].host, judged[6].path) == ("a.example.net", "/en/x", "", "")
+
+
+def test_chat_round_trip(spark):
+    # Made-up turns, with markers, backslashes and adjacent turns of one role.
+    texts = ["<|end|>", r"<\|role|> \<|", "", None, "<", "|text|> é", r"a<\\|next|>", "plain"]
+    roles = ["user", "user", "assistant", "assistant", "assistant", "<|role|>", None, "user"]
+    turns = spark.createDataFrame([(1, i, r, t) for i, (r, t) in enumerate(zip(roles, texts, strict=True))], "conv_id int, turn int, role string, text string")
+    row = chat_format.format_conversations(turns).select(
+        "formatted", chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.learned_text(F.col("segments")).alias("learned")
+    ).first()
+    assert [(t.role, t.text) for t in row.turns] == [(r or "", t or "") for r, t in zip(roles, texts, strict=True)]
+    assert row.learned == "".join(t or "" for r, t in zip(roles, texts, strict=True) if r == "assistant")
+    assert row.formatted.count("<|role|>") == 5
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
+    assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 300)}
+
+
+def test_vector_links_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    base = rng.standard_normal((150, 16))
+    near = base[rng.integers(0, 12, 100)] + 0.03 * rng.standard_normal((100, 16))
+    rows = [(i, v.astype(np.float32).tolist(), int(i % 2)) for i, v in enumerate(np.vstack([base, near, base[:5]]))]
+    rows += [(900, None, 0), (901, [0.0] * 16, 0), (902, [float("nan")] * 16, 0), (903, rows[0][1], None), (904, [None] * 16, 1)]
+    found = vector_groups.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    unit = np.array([v for _, v, _ in rows[:255]])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98) & (np.arange(255)[:, None] % 2 == np.arange(255) % 2)
+    counts = {i: int(n) - 1 for i, n in enumerate(linked.sum(axis=1))} | dict.fromkeys(range(900, 905), 0)
+    assert {r.vec_id: r.n_links for r in found.collect()} == counts
+
+
+@pytest.fixture(scope="module")
+def irregular(spark):
+    """Nulls in every column, repeated rows, an empty and a long text, and extra columns named like results."""
+    words = " ".join(f"w{i}" for i in range(30_000))
+    rows = [(1, words, "en", "a", 5), (1, words, "en", "a", 5), (2, None, None, None, None), (3, "", "de", "b", 0), (None, "x y", "en", "a", 3)]
+    rows += [(4, " ".join(f"v{i}" for i in range(90)), None, "b", 1)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    return docs.withColumns({"size": F.lit("s"), "score": F.lit("t"), "count": F.lit(1), "key": F.lit(2), "kept": F.lit(3)})
+
+
+@pytest.fixture(scope="module")
+def labelled(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("labelled"))
+    spark.createDataFrame([(1, 1, 0), (4, None, 0), (2, 0, None)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("rows", ["irregular", "none"])
+@pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES])
+def test_stages_take_any_table(spark, irregular, labelled, stage, rows):
+    docs = irregular if rows == "irregular" else irregular.limit(0)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, labelled)
+    assert (result.count() > 0) == (rows == "irregular")
+    if stage != "packing":
+        assert result.columns == docs.columns
+
+
+def test_row_operators_take_empty_tables(spark):
+    pages = spark.createDataFrame([], "page_id int, url string")
+    assert url_filters.judge_urls(pages, [], [], spark.createDataFrame([], "domain string")).count() == 0
+    turns = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    assert chat_format.format_conversations(turns).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert vector_groups.near_duplicate_vectors(vectors).count() == 0
+    assert license_scan.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
