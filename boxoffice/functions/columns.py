@@ -121,7 +121,7 @@ def command_fields(line) -> Column:
     NULL when the line has no '#'.
     """
     line = col_(line)
-    after = F.substring(line, F.instr(line, "#") + 1, 1 << 30)
+    after = F.substring(line, F.instr(line, "#") + 1, F.length(line))
     return F.when(F.instr(line, "#") > 0, F.split(strip_whitespace(after), "#", -1))
 
 

@@ -151,7 +151,7 @@ def insert_events_from_commands(t: Tables, command_lines: DataFrame) -> tuple[Ta
 # ---------------------------------------------------------------------------
 
 
-def insert_tickets(t: Tables, candidates: DataFrame, max_rounds: int = 64) -> tuple[Tables, DataFrame]:
+def insert_tickets(t: Tables, candidates: DataFrame) -> tuple[Tables, DataFrame]:
     """Insert tickets that already carry numbers, deciding them one by one in `ord` order.
 
     `candidates` has (tno, ecode, sno, ord) with `ord` unique and orderable.
@@ -170,9 +170,11 @@ def insert_tickets(t: Tables, candidates: DataFrame, max_rounds: int = 64) -> tu
         first_reason((F.col("tno").isNull(), "not_null"), (code_long, "value_too_long")).alias("early"),
     )
     has_pair = F.col("ecode").isNotNull() & F.col("sno").isNotNull()
-    stored_pairs = t.ticket.where(F.col("ecode").isNotNull() & F.col("sno").isNotNull()).select("ecode", "sno").distinct()
+    # Only stored tickets that a candidate could collide with are shuffled further.
+    stored_pairs = t.ticket.select("ecode", "sno").join(cands.select("ecode", "sno"), ["ecode", "sno"], "left_semi").distinct()
+    stored_numbers = t.ticket.select("tno").join(cands.select("tno"), "tno", "left_semi").distinct()
     flagged = (
-        cands.join(t.ticket.select("tno", F.lit(True).alias("tno_stored")).distinct(), "tno", "left")
+        cands.join(stored_numbers.withColumn("tno_stored", F.lit(True)), "tno", "left")
         .join(t.event.select("ecode", F.lit(True).alias("ev")), "ecode", "left")
         .join(t.spectator.select("sno", F.lit(True).alias("sp")), "sno", "left")
         .join(stored_pairs.withColumn("in_book", F.lit(True)), ["ecode", "sno"], "left")
@@ -184,9 +186,7 @@ def insert_tickets(t: Tables, candidates: DataFrame, max_rounds: int = 64) -> tu
         F.col("early").isNull() & F.col("tno_stored").isNull() & F.col("in_book").isNull() & F.col("ev_ok") & F.col("sp_ok")
     ).select("tno", "ecode", "sno", "ord", has_pair.alias("has_pair"))
     accepted_parts = []
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():
         first_t = remaining.groupBy("tno").agg(F.min("ord").alias("ord")).withColumn("ft", F.lit(True))
         first_p = remaining.where("has_pair").groupBy("ecode", "sno").agg(F.min("ord").alias("ord")).withColumn("fp", F.lit(True))
         now = (
@@ -202,9 +202,6 @@ def insert_tickets(t: Tables, candidates: DataFrame, max_rounds: int = 64) -> tu
                 now.where("has_pair").select("ecode", "sno"), ["ecode", "sno"], "left_anti"
             )
         )
-    else:
-        if not remaining.isEmpty():
-            raise RuntimeError(f"insert_tickets needs more than {max_rounds} rounds")
 
     accepted = flagged.select("tno", "ecode", "sno", "ord", has_pair.alias("has_pair")).limit(0)
     for part in accepted_parts:
@@ -233,7 +230,7 @@ def insert_tickets(t: Tables, candidates: DataFrame, max_rounds: int = 64) -> tu
     return t.replace(ticket=ticket), outcomes
 
 
-def restore_audited_tickets(t: Tables, max_rounds: int = 64) -> tuple[Tables, DataFrame]:
+def restore_audited_tickets(t: Tables) -> tuple[Tables, DataFrame]:
     """Re-insert tickets that survive only in the audit log, keeping their old numbers.
 
     Candidates are the distinct (tno, ecode, sno) of audit rows whose number
@@ -247,7 +244,7 @@ def restore_audited_tickets(t: Tables, max_rounds: int = 64) -> tuple[Tables, Da
         .agg(F.min("cdate").alias("first_cdate"))
         .select("tno", "ecode", "sno", F.struct("first_cdate", "tno", "ecode", "sno").alias("ord"))
     )
-    new, outcomes = insert_tickets(t, cands, max_rounds)
+    new, outcomes = insert_tickets(t, cands)
     return new, outcomes.drop("ord")
 
 

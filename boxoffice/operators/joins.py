@@ -2,9 +2,10 @@
 
 One event (or one ticket number in the audit log) can hold a large fraction of
 all rows.  A plain shuffle join sends every row of that key to a single task.
-`spread_join` splits the large side of each key over `fanout` salt values and
-copies the small side once per salt, so a hot key is handled by `fanout`
-tasks.  AQE's skew-join split covers the same case at run time; the explicit
+`spread_join` splits the large side of each key over `fanout` salt values (as
+many as there are shuffle partitions, unless given) and copies the small side
+once per salt, so a hot key is handled by `fanout` tasks.  The salt is a hash of
+the row, not of its position, so a recomputed task deals its rows out alike.  AQE's skew-join split covers the same case at run time; the explicit
 salt also protects plans where AQE cannot split (for example a
 broadcast-free left join whose small side repeats a hot key).
 """
@@ -14,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_FANOUT = 16
 _SALT = "__salt"
 
 
-def spread_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", fanout: int = DEFAULT_FANOUT) -> DataFrame:
+def spread_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", fanout: int | None = None) -> DataFrame:
     """Equi-join `big` with `small` on `on`, spreading each key of `big` over `fanout` tasks.
 
     `how` is `inner` or `left` (rows of `big` are kept).  The small side is
@@ -26,6 +26,7 @@ def spread_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     """
     if how not in ("inner", "left"):
         raise ValueError("spread_join supports inner and left joins")
-    salted_big = big.withColumn(_SALT, (F.monotonically_increasing_id() % F.lit(fanout)).cast("int"))
+    fanout = fanout or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*big.columns), F.lit(fanout)).cast("int"))
     salted_small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
     return salted_big.join(salted_small, on=[*on, _SALT], how=how).drop(_SALT)

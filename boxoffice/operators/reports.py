@@ -35,12 +35,12 @@ def _tickets_of_known_holders(t: Tables) -> DataFrame:
 
 
 def _joined_ticket_counts(t: Tables, with_cancelled: bool = False) -> DataFrame:
-    """Per event code, tickets that join both an event and a spectator.
+    """Per event code, tickets with a known holder; callers join the counts with the event table.
 
     With `with_cancelled`, also the number of those tickets whose own number
     has a cancellation row (counted once per ticket).
     """
-    tickets = _tickets_of_known_holders(t).join(t.event.select("ecode"), "ecode", "left_semi")
+    tickets = _tickets_of_known_holders(t)
     if not with_cancelled:
         return tickets.groupBy("ecode").agg(F.count(F.lit(1)).alias("n"))
     flagged = tickets.join(_cancelled_tnos(t).withColumn("is_cancelled", F.lit(1)), "tno", "left")
@@ -269,11 +269,9 @@ LEFT JOIN cancel_log c ON c.tno = t.tno
 
 def valid_tickets(t: Tables) -> DataFrame:
     """Tickets of existing events whose event code appears in no cancellation row."""
-    return (
-        t.ticket.join(t.event.select("ecode"), "ecode", "left_semi")
-        .join(t.cancel.select("ecode").distinct(), "ecode", "left_anti")
-        .select("tno", "ecode", "sno")
-    )
+    # Settled per event first, so that tickets are joined once.
+    untouched = t.event.select("ecode").join(t.cancel.select("ecode").distinct(), "ecode", "left_anti")
+    return t.ticket.join(untouched, "ecode", "left_semi").select("tno", "ecode", "sno")
 
 
 VALID_TICKETS_SQL = """

@@ -152,7 +152,6 @@ def update_events(
     updates: DataFrame,
     as_of: dt.datetime = DEFAULT_AS_OF,
     only_if_changed: bool = False,
-    max_rounds: int = 1000,
 ) -> tuple[Tables, DataFrame]:
     """Apply event updates in seq order.  Returns (new tables, outcomes (seq, status, reason, n_logged)).
 
@@ -168,7 +167,7 @@ def update_events(
     event = t.event
     remaining = updates.select("seq", "ecode", "set_columns", "new_ecode", *VALUE_COLUMNS)
     decided_parts = []
-    for _ in range(max_rounds):
+    while True:
         decided = cut_lineage(_decide(event, remaining, ticket_info, only_if_changed))
         stop = decided.where((F.col("status") == "applied") & F.col("code_change")).agg(F.min("seq")).first()[0]
         if stop is None:
@@ -179,8 +178,6 @@ def update_events(
         decided_parts.append(final)
         event = cut_lineage(_advance(event, final.where(F.col("status") == "applied")))
         remaining = remaining.where(F.col("seq") > stop)
-    else:
-        raise RuntimeError(f"update_events needs more than {max_rounds} rounds of code changes")
 
     all_decided = decided_parts[0]
     for part in decided_parts[1:]:

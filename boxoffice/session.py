@@ -4,7 +4,8 @@ Jobs never overwrite their inputs: each run writes into a fresh folder under a
 work root.  The work root is the shared folder named by `spark.checkpoint.dir`
 when the session has one (the cluster's shared storage); otherwise it is a
 folder inside the session's warehouse directory, which is what a local test
-session uses.  `boxoffice.work.dir` overrides both.
+session uses.  `boxoffice.work.dir` overrides both.  On a cluster one of the two
+settings is required, because executors do not share a local warehouse folder.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ def work_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared:
         return shared.rstrip("/") + "/boxoffice"
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set spark.checkpoint.dir or {WORK_DIR_CONF} to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return _strip_scheme_local(warehouse).rstrip("/") + "/boxoffice"
 

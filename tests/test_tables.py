@@ -101,3 +101,11 @@ def test_generate_sample_data_closed_forms(spark, tmp_path):
     assert combined.ticket.count() == 10000
     with pytest.raises(generate.KeyConflictError):
         generate.add_sample_data(combined, generated)
+
+
+def test_quoted_fields_are_trimmed_inside_too(spark):
+    from boxoffice.sources.event_csv import split_event_lines
+
+    lines = spark.createDataFrame([("f", 1, 'A100,"  Hall, A "," ",2024-07-01,10:00,5')], "src_file string, line_no int, line string")
+    row = split_event_lines(lines).first()
+    assert (row.raw_edesc, row.raw_elocation) == ("Hall, A", None)
