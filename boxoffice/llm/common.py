@@ -33,6 +33,11 @@ def unit_hash(*key: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*key), 11) + 0.5) / float(1 << 53)
 
 
+def hand_over_few_texts(df: DataFrame) -> None:
+    """Lets Spark pass rows to Python a thousand at a time, since each may hold a long text."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """`df`, marked for broadcast if a count shows that it has at most `limit` rows.
 

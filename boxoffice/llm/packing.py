@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from boxoffice.llm.common import hand_over_few_texts
 from boxoffice.llm.tokens import token_ids
 
 SEQUENCE_TOKENS = 4096
@@ -100,6 +101,7 @@ def cut_documents(docs: DataFrame, ids: Column, most: int = SEQUENCE_TOKENS) ->
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
     """Where each piece of each document stands: every token bears loss, as in plain text."""
+    hand_over_few_texts(docs)
     pieces = cut_documents(docs, token_ids(F.col("text"), tokenizer_file, end_id))
     measured = pieces.select(
         "doc_id",

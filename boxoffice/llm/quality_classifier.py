@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxoffice.llm.common import small
+from boxoffice.llm.common import hand_over_few_texts, small
 from boxoffice.session import cut_lineage
 
 SAMPLE_ROWS = 20_000
@@ -124,6 +124,7 @@ def held_out(doc_id: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = SAMPLE_ROWS) -> Trees:
     """Fits a model on labelled documents outside the held-out fifth."""
+    hand_over_few_texts(docs)
     known = labels.where(~held_out(F.col("doc_id")) & F.col(label).isNotNull())
     known = known.select("doc_id", F.col(label).cast("double").alias("label"))
     sample = cut_lineage(known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows))
@@ -133,7 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_row
             yield pd.DataFrame({"label": frame["label"], "x": list(statistics(frame["text"]))})
 
     found = docs.select("doc_id", "text").join(small(sample), "doc_id").select("label", "text")
-    found = found.mapInPandas(rows, "label double, x array<double>").orderBy("x", "label").toPandas()
+    found = found.mapInPandas(rows, "label double, x array<double>").toPandas()
+    found = found.iloc[np.lexsort([*np.array(found["x"].tolist()).reshape(len(found), len(CLASSES) + 5).T, found["label"]])]
     return fit(np.array(found["x"].tolist()).reshape(len(found), len(CLASSES) + 5), found["label"].to_numpy())
 
 

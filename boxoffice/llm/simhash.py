@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from boxoffice.llm.common import small
+from boxoffice.llm.common import hand_over_few_texts, small
 from boxoffice.llm.components import connected_components
 from boxoffice.session import cut_lineage
 
@@ -180,6 +180,7 @@ def near_duplicates(
     docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
     """`doc_id`, `code` (the fingerprint as a signed long) and `component_id`, the smallest doc_id of its group."""
+    hand_over_few_texts(docs)
     coded = cut_lineage(docs.select("doc_id", text_fingerprint(F.col(text), shingle_words).alias("code")))
     classes = coded.groupBy("code").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
     classes = cut_lineage(classes.where("id is not null"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 #: Byte-level vocabularies spell a byte as the Latin-1 character of that code, but invisible ones from 256 on.
 _INVISIBLE = [*range(33), *range(127, 161), 173]
