@@ -199,6 +199,21 @@ def update_events(
     return new, outcomes
 
 
+def change_notices(t: Tables, event: DataFrame) -> DataFrame:
+    """One row per ticket and holder of each event whose venue, day or time differs in the new `event` table.
+
+    A sold event keeps its code, so the code names the same event in both versions.
+    """
+    old = t.event.select("ecode", *[F.col(c).alias(f"old_{c}") for c in LOGGED_COLUMNS])
+    new = event.select("ecode", *[F.col(c).alias(f"new_{c}") for c in LOGGED_COLUMNS])
+    same = F.lit(True)
+    for c in LOGGED_COLUMNS:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    tickets = spread_join(t.ticket, old.join(new, "ecode").where(~same), ["ecode"])
+    values = [f"{age}_{c}" for c in LOGGED_COLUMNS for age in ("old", "new")]
+    return tickets.join(t.spectator, "sno").select("tno", "ecode", "sno", "sname", "semail", *values)
+
+
 def _really_changed(stored_event: DataFrame, applied: DataFrame) -> DataFrame:
     """(seq, ecode) of applied requests that change the venue, date or time of their event.
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxoffice.operators import deletes, inserts, issue, updates
-from boxoffice.plans.outputs import write_and_read
+from boxoffice.operators import deletes, ingest, inserts, issue, reports, updates
+from boxoffice.plans.outputs import write_and_read, write_frames
 from boxoffice.schema import read_feed, read_tables
+from boxoffice.session import cut_lineage, new_run_dir
 
 
 def issue_ticket_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +102,31 @@ def update_events_only_if_changed(spark: SparkSession, data_dir: str) -> DataFra
     t = read_tables(spark, data_dir)
     new, outcomes = updates.update_events(t, read_feed(spark, data_dir, "event_updates"), only_if_changed=True)
     return _write(spark, "update_events_only_if_changed", new, ["event", "cancel"], outcomes)
+
+
+def event_change_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to tell that an event moved to another venue, day or time once all event updates are applied."""
+    t = read_tables(spark, data_dir)
+    new, _ = updates.update_events(t, read_feed(spark, data_dir, "event_updates"))
+    return updates.change_notices(t, cut_lineage(new.event))
+
+
+def apply_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply uploads, event updates and ticket requests, each to the result of the one before.
+
+    Writes the final tables, every feed's outcomes and the quarantined upload lines.
+    Returns each event with its tickets issued and cancelled.
+    """
+    t = read_tables(spark, data_dir)
+    accepted, uploaded, quarantine = ingest.ingest_event_lines(t, read_feed(spark, data_dir, "event_csv_lines"))
+    t = t.replace(event=cut_lineage(t.event.unionByName(accepted)))
+    t, updated = updates.update_events(t, read_feed(spark, data_dir, "event_updates"))
+    t = t.replace(event=cut_lineage(t.event))
+    ticket, issued = issue.issue_tickets(t, read_feed(spark, data_dir, "ticket_requests"))
+    frames = {"event": t.event, "ticket": ticket, "cancel": t.cancel, "quarantine": quarantine}
+    frames |= {"upload_outcomes": uploaded, "update_outcomes": updated, "request_outcomes": issued}
+    run_dir = new_run_dir(spark, "apply_all_feeds")
+    paths = write_frames(spark, "apply_all_feeds", frames, run_dir)
+    final = t.replace(**{name: spark.read.parquet(paths[name]) for name in ("event", "ticket", "cancel")})
+    sales = reports.event_sales_summary(final).select("ecode", "issued", "cancelled")
+    return final.event.drop("edesc").join(sales, "ecode")

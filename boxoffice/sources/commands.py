@@ -16,8 +16,8 @@ from boxoffice.functions.columns import command_fields, field, parse_ymd, strip_
 ARITY = {"A": 3, "B": 6, "C": 1, "D": 1, "E": 2, "F": 0, "G": 0, "H": 1, "I": 1, "J": 1, "K": 1, "L": 0, "X": 0}
 
 
-def parse_command_lines(lines: DataFrame) -> DataFrame:
-    """(seq, op, args, error) for every line.
+def parse_command_lines(lines: DataFrame, *others: str) -> DataFrame:
+    """(seq, op, args, error) for every line, and after `seq` the `others` of its columns.
 
     `error` is NULL for a usable command, `skipped` for blank lines and unknown
     opcodes, and `malformed` when a command has fewer arguments than it needs
@@ -34,7 +34,7 @@ def parse_command_lines(lines: DataFrame) -> DataFrame:
         F.when(blank | needed.isNull(), F.lit("skipped"))
         .when((needed > 0) & (fields.isNull() | (F.size(args) < needed)), F.lit("malformed"))
     )
-    return lines.select("seq", op.alias("op"), args.alias("args"), error.alias("error"))
+    return lines.select("seq", *others, op.alias("op"), args.alias("args"), error.alias("error"))
 
 
 PARSE_COMMAND_LINES_SQL = """
@@ -59,7 +59,7 @@ FROM n
 
 def command_log_profile(lines: DataFrame) -> DataFrame:
     """Lines and distinct source files per (opcode, verdict)."""
-    parsed = parse_command_lines(lines).join(lines.select("seq", "src_file"), "seq")
+    parsed = parse_command_lines(lines, "src_file")
     return parsed.groupBy("op", "error").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_distinct("src_file").alias("n_files")
     )
