@@ -1,12 +1,13 @@
 """Feed parsing, uploads, audit ingest, reset, snapshot, sample data and the SQL surface."""
 
 import os
+from collections import Counter
 
 import pytest
 
 from boxoffice.plans import sql as sql_jobs
 from boxoffice.plans import tables
-from boxoffice.schema import read_tables
+from boxoffice.schema import STORED, read_tables
 from boxoffice.sources import commands
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -73,7 +74,8 @@ def test_ingest_cancel_log_keeps_bag(spark, folder):
     rows = load(d, "cancel_log")
     ok = [r for r in rows if all(r[c] is not None for c in r) and len(r["ecode"].rstrip(" ")) <= 4 and len(r["cuser"]) <= 128]
     got = tables.ingest_cancel_log(spark, d)
-    assert got.count() == len(ok)
+    expected = Counter((r["tno"], r["ecode"].rstrip(" ").ljust(4), r["sno"], r["cdate"], r["cuser"]) for r in ok)
+    assert Counter(map(tuple, got.collect())) == expected
     assert got.columns == ["tno", "ecode", "sno", "cdate", "cuser"]
 
 
@@ -87,6 +89,17 @@ def test_clean_and_snapshot(spark):
     assert counts == {name: df.count() for name, df in t.items()}
 
 
+@pytest.mark.parametrize("job, kept", [(tables.clean_tables, False), (tables.snapshot_ticketing_tables, True)])
+def test_written_tables_keep_rows_and_types(spark, job, kept):
+    d = os.path.join(data_root(), "odd")
+    written = job(spark, d).inputFiles()[0].rsplit("/", 2)[0]
+    for name, (stem, schema) in STORED.items():
+        copy = spark.read.parquet(f"{written}/{stem}.parquet")
+        assert copy.dtypes == [(f.name, f.dataType.simpleString()) for f in schema]
+        expected = Counter(tuple(r.values()) for r in load(d, stem)) if kept else Counter()
+        assert Counter(map(tuple, copy.collect())) == expected, name
+
+
 def test_generate_sample_data_closed_forms(spark, tmp_path):
     from boxoffice.operators import generate
     from boxoffice.schema import empty_tables
