@@ -16,7 +16,9 @@ The requests are decided set-based.  Two facts make that exact:
   event later requests name.  Decisions are computed as if no code changes
   succeed; everything up to the first code change that does succeed is then
   final, the event table is advanced to that point, and the rest is decided
-  in a new round.  Code changes are rare, so there are few rounds.
+  in a new round.  Events are independent unless requests would rename one to
+  another's code, directly or through others, so each such group of codes advances
+  on its own.  Rounds follow the group with the most successful changes.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import breaks_edate, breaks_emax, breaks_etime, first_reason, pad_code, too_long
+from boxoffice.operators.components import connected_components
 from boxoffice.operators.joins import spread_join
 from boxoffice.operators.ordered import previous_in_key
 from boxoffice.schema import CODE_LEN, TEXT_LEN, Tables
@@ -147,6 +150,16 @@ def _advance(event: DataFrame, applied: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+def _grouped(requests: DataFrame) -> DataFrame:
+    """Adds `code_group`, the same for requests whose events may come to share a code."""
+    renames = requests.where(_assigned("ecode") & F.col("new_ecode").isNotNull())
+    renames = cut_lineage(renames.select(F.col("ecode").alias("a"), pad_code("new_ecode").alias("b")).distinct())
+    if renames.isEmpty():
+        return requests.withColumn("code_group", F.col("ecode"))
+    groups = connected_components(renames).select(F.col("node").alias("ecode"), "component")
+    return requests.join(groups, "ecode", "left").withColumn("code_group", F.coalesce("component", "ecode")).drop("component")
+
+
 def update_events(
     t: Tables,
     updates: DataFrame,
@@ -165,19 +178,20 @@ def update_events(
     )
     ticket_info = cut_lineage(ticket_info)
     event = t.event
-    remaining = updates.select("seq", "ecode", "set_columns", "new_ecode", *VALUE_COLUMNS)
+    remaining = _grouped(updates.select("seq", "ecode", "set_columns", "new_ecode", *VALUE_COLUMNS))
     decided_parts = []
     while True:
         decided = cut_lineage(_decide(event, remaining, ticket_info, only_if_changed))
-        stop = decided.where((F.col("status") == "applied") & F.col("code_change")).agg(F.min("seq")).first()[0]
-        if stop is None:
+        stops = decided.where((F.col("status") == "applied") & F.col("code_change"))
+        stops = cut_lineage(stops.groupBy("code_group").agg(F.min("seq").alias("stop")))
+        if stops.isEmpty():
             decided_parts.append(decided)
             event = _advance(event, decided.where(F.col("status") == "applied"))
             break
-        final = decided.where(F.col("seq") <= stop)
+        final = decided.join(stops, "code_group", "left").where("stop is null or seq <= stop").drop("stop")
         decided_parts.append(final)
         event = cut_lineage(_advance(event, final.where(F.col("status") == "applied")))
-        remaining = remaining.where(F.col("seq") > stop)
+        remaining = cut_lineage(remaining.join(stops, "code_group").where("seq > stop").drop("stop"))
 
     all_decided = decided_parts[0]
     for part in decided_parts[1:]:

@@ -95,3 +95,30 @@ def test_update_rounds_renames_and_blocked_rows(spark, tmp_path, only_if_changed
     out_dir = result.inputFiles()[0].rsplit("/outcomes.parquet", 1)[0]
     event = {r["ecode"]: r.asDict() for r in read_table(spark, out_dir, "event").collect()}
     assert event == rows
+
+
+def test_many_independent_renames(spark):
+    import datetime as dt
+
+    from boxoffice.operators import updates
+    from boxoffice.schema import CANCEL, EVENT, FEEDS, SPECTATOR, TICKET, Tables
+
+    # Made up: 1,200 events renamed once each, every tenth to the code that the event before it has just left.
+    def old(i):
+        return f"A{i:03X}"
+
+    at = dt.datetime(2024, 6, 1)
+    events = [{"ecode": old(i), "edesc": "d", "elocation": "v", "edate": dt.date(2024, 7, 5), "etime": "10:00:00", "emax": 10} for i in range(1200)]
+    blank = {"edesc": None, "elocation": None, "edate": None, "etime": None, "emax": None, "requested_at": at}
+    requests = [
+        {"seq": i, "ecode": old(i), "set_columns": ["ecode"], "new_ecode": old(i - 1) if i % 10 == 9 else f"B{i:03X}", **blank} for i in range(1200)
+    ]
+    expected, _, rows = update_one_by_one(events, [], requests, False)
+
+    def frame(rows, schema):
+        return spark.createDataFrame([tuple(r[c] for c in schema.fieldNames()) for r in rows], schema)
+
+    t = Tables(frame(events, EVENT), frame([], SPECTATOR), frame([], TICKET), frame([], CANCEL))
+    new, outcomes = updates.update_events(t, frame(requests, FEEDS["event_updates"]))
+    assert {r["seq"]: (r["status"], r["reason"], r["n_logged"]) for r in outcomes.collect()} == expected
+    assert {r["ecode"] for r in new.event.collect()} == set(rows)
