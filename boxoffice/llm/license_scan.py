@@ -124,12 +124,13 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, lea
     """The columns of `files` without `text`, with `license`, `score` (null if inherited) and `inherited_from`."""
     own = cut_lineage(own_licenses(files.select("text"), templates or TEMPLATES, least))
     others = [c for c in files.columns if c not in ("text", "license", "score", "inherited_from")]
-    scored = files.select(*others, F.xxhash64("text").alias("_file"), folder(F.col("path")).alias("folder"))
+    # Whole rows travel in one column, so that none of theirs is mistaken for a result.
+    scored = files.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("_file"), folder(F.col("path")).alias("folder"))
     scored = cut_lineage(scored.join(small(own), "_file", "left").drop("_file"))
-    licensed = scored.where(F.col("license").isNotNull() & F.col("path").rlike(LICENSE_FILE))
+    licensed = scored.where(F.col("license").isNotNull() & F.col("row.path").rlike(LICENSE_FILE))
     licensed = licensed.groupBy("folder").agg(F.min("license").alias("license"))
     folders = scored.where("license is null and folder is not null").select("folder").distinct()
     inherited = cut_lineage(nearest_licenses(folders, licensed))
     result = scored.join(small(inherited), "folder", "left")
     source = F.when(F.col("license").isNull(), F.col("inherited_from")).alias("inherited_from")
-    return result.select(*others, F.coalesce("license", "inherited").alias("license"), "score", source)
+    return result.select("row.*", F.coalesce("license", "inherited").alias("license"), "score", source)

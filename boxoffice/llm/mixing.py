@@ -129,8 +129,9 @@ def cycle_weights(docs: DataFrame, weights: tuple[float, ...], source: str = "so
 
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0, max_epochs: int = 3) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it."""
-    columns = docs.columns
     entries = cut_lineage(draw(docs.select("doc_id", "text", "source")).select("source", "size", "_key"))
     plan = cut_lineage(plan_mix(entries, cycle_weights(entries, weights), "source", share, max_epochs))
+    # Whole rows travel in one column, so that none of theirs is mistaken for a result.
+    drawn = draw(docs.select(F.struct("*").alias("row")), "row.doc_id", "row.text")
     times = F.explode(F.sequence(F.lit(1), F.col("uses").cast("int")))
-    return count_uses(draw(docs), plan).where(F.col("uses") > 0).select(*columns, times.alias("_n")).drop("_n")
+    return count_uses(drawn, plan, "row.source").where(F.col("uses") > 0).select("row", times).select("row.*")

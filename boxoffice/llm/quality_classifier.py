@@ -12,7 +12,7 @@ inputs.
 
 Nulls: a null text counts as an empty one, which gets a score like any other.
 Labels that are null or have no document are left out; without any label all
-scores are 0.5.  Equal texts get equal scores.  An empty table gives none.
+scores are 0.5.  Of several texts with one id, the model learns from one.  Equal texts get equal scores.  An empty table gives none.
 """
 
 from __future__ import annotations
@@ -131,11 +131,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_row
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"label": frame["label"], "x": list(statistics(frame["text"]))})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "label": frame["label"], "x": list(statistics(frame["text"]))})
 
-    found = docs.select("doc_id", "text").join(small(sample), "doc_id").select("label", "text")
-    found = found.mapInPandas(rows, "label double, x array<double>").toPandas()
-    found = found.iloc[np.lexsort([*np.array(found["x"].tolist()).reshape(len(found), len(CLASSES) + 5).T, found["label"]])]
+    found = docs.select("doc_id", "text").join(small(sample), "doc_id").select("doc_id", "label", "text")
+    found = found.mapInPandas(rows, "doc_id long, label double, x array<double>")
+    # One row for each id and label, however many documents share the id.
+    found = found.groupBy("doc_id", "label").agg(F.min("x").alias("x")).toPandas().sort_values(["doc_id", "label"])
     return fit(np.array(found["x"].tolist()).reshape(len(found), len(CLASSES) + 5), found["label"].to_numpy())
 
 

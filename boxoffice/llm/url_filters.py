@@ -132,7 +132,7 @@ def judge_urls(
     if universe.where("listed").count() <= MAX_LISTED:
         listed = BloomCascade(universe).contains(F.col("host"))
     else:
-        judged = judged.join(universe.withColumnRenamed("key", "host"), "host", "left")
-        listed = F.col("listed")
+        judged = judged.join(universe.select(F.col("key").alias("host"), F.col("listed").alias("_listed")), "host", "left")
+        listed = F.col("_listed")
     by_rule = F.when(F.col("rule").isin(*allow), "allow").when(F.col("rule").isNotNull(), "block")
-    return judged.withColumn("verdict", F.coalesce(by_rule, F.when(listed, "block").otherwise("allow"))).drop("listed")
+    return judged.withColumn("verdict", F.coalesce(by_rule, F.when(listed, "block").otherwise("allow"))).drop("_listed")

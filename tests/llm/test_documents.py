@@ -141,6 +141,8 @@ def test_classifier_on_held_out_documents(spark):
     docs = documents(spark, good + bad)
     labels = docs.select("doc_id", (F.col("doc_id") < 200).cast("int").alias("quality"))
     model = quality_classifier.train(docs, labels)
+    again = quality_classifier.train(docs.unionByName(docs), labels)  # repeated rows change nothing
+    assert np.array_equal(model.leaf, again.leaf) and np.array_equal(model.bound, again.bound)
     scored = docs.where(quality_classifier.held_out(F.col("doc_id"))).select(
         "doc_id", quality_classifier.quality_score(F.col("text"), model).alias("score")
     )

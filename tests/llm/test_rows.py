@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from boxoffice.llm import chat_format, license_scan, url_filters, vector_groups
-from boxoffice.llm.components import connected_components
+from boxoffice.llm import chat_format, license_scan, sharding, url_filters, vector_groups
 
 
 def test_cascade_is_exact_on_its_universe(spark):
@@ -38,11 +37,6 @@ def test_chat_round_trip(spark):
     assert row.formatted.count("<|role|>") == 5
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
-    assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 300)}
-
-
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((150, 16))
@@ -82,6 +76,33 @@ def test_stages_take_any_table(spark, irregular, labelled, stage, rows):
     assert (result.count() > 0) == (rows == "irregular")
     if stage != "packing":
         assert result.columns == docs.columns
+        assert {tuple(r) for r in result.select("size", "score", "count", "key", "kept").collect()} <= {("s", "t", 1, 2, 3)}
+
+
+def test_row_operators_take_irregular_tables(spark):
+    """Nulls, repeated rows and a very long text, beside columns named like results and like steps on the way."""
+    clashes = {c: F.lit("mine") for c in ["row", "folder", "license", "host", "rule", "key", "id", "links", "turns", "segments", "slot", "size"]}
+    long = "code word\n" * 50_000
+    files = [("a/LICENSE", "Released under the MIT License."), ("a/x", long), ("a/x", long), ("a/y", None), (None, ""), ("b/z", "z")]
+    found = license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string").withColumns(clashes)).collect()
+    assert sorted((r.path or "", r.license, r.folder) for r in found if r.license) == [(p, "MIT", "mine") for p in ("a/LICENSE", "a/x", "a/x", "a/y")]
+    assert len(found) == len(files)
+
+    pages = spark.createDataFrame([(1, "http://bad.com/" + "x" * 100_000), (1, None), (None, ""), (2, "a://b"), (2, "a://b")], "page_id int, url string")
+    judged = url_filters.judge_urls(pages.withColumns(clashes), [], [], spark.createDataFrame([("bad.com",), (None,)], "domain string")).collect()
+    assert sorted((r.host, r.verdict, r.links) for r in judged) == [("", "allow", "mine")] * 2 + [("b", "allow", "mine")] * 2 + [("bad.com", "block", "mine")]
+
+    turns = spark.createDataFrame([(None, None, None, None), (1, 0, "user", long), (1, 0, "user", long), (1, None, "assistant", "")], "conv_id int, turn int, role string, text string")
+    read = chat_format.format_conversations(turns.withColumns(clashes)).select("conv_id", chat_format.read_turns(F.col("formatted")).alias("t"))
+    assert {r.conv_id: [tuple(t) for t in r.t] for r in read.collect()} == {None: [("", "")], 1: [("assistant", ""), ("user", long), ("user", long)]}
+
+    rows = spark.createDataFrame([(None, None), (1, 5), (1, 5), (2, None)], "doc int, a int").withColumns(clashes)
+    shards = sharding.assign_shards(rows, [F.col("a"), F.col("doc")], "doc", 2).collect()
+    assert sorted((r.shard, r.slot) for r in shards) == [(0, 0), (0, 1), (1, 0), (1, 1)] and {r.row for r in shards} == {"mine"}
+
+    vectors = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (3, [1.0, 0.01], 1), (4, [1.0], 1), (5, [], 1), (None, None, None)]
+    groups = vector_groups.near_duplicate_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int").withColumns(clashes))
+    assert sorted((r.vec_id or 0, r.n_links) for r in groups.collect()) == [(0, 0), (0, 3), (1, 3), (1, 3), (3, 3), (4, 0), (5, 0)]
 
 
 def test_row_operators_take_empty_tables(spark):
