@@ -4,10 +4,11 @@
    those on the same side of several random hyperplanes.
 2. Refinement: the neighbours of a node, taken both ways, are likely neighbours
    of each other, so they are compared, and every node keeps its best.
-3. Neighbours at or above the threshold are linked, and linked nodes form groups.
-   A list that is full of links is too short for its node.  Such lists are
-   enlarged to the whole group: all its members are compared, in blocks, which
-   gives exact link counts without a row for each pair.
+3. Vectors at or above the threshold are linked, and linked nodes form groups.
+   A list may be full of links and still leave some out, so groups don't come from
+   the lists: each comparison also hands on ties, as few as connect all that it
+   found linked.  Then all members of a group are compared, in blocks, which gives
+   exact link counts without a row for each pair.
 4. An audit compares a sample of nodes with all vectors.  While the groups miss
    more than `1 - LEAST_RECALL` of its links, further hyperplanes and rounds follow.
 
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.llm.common import small
+from boxoffice.llm.simhash import merge
 from boxoffice.operators.components import connected_components
 from boxoffice.session import cut_lineage
 
@@ -39,7 +41,7 @@ BLOCK_ROWS = 2000
 TASK_ROWS = 20_000
 AUDIT_ROWS = 1000
 LEAST_RECALL = 0.99
-PAIRS = "a long, b long, cosine double"
+PAIRS = "a long, b long, cosine double, tie boolean"
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -47,15 +49,27 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def best_pairs(ids: np.ndarray, unit: np.ndarray, least: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
-    """For each row its `keep` nearest others (id, id, cosine), as far as one of both gains: `least` is what a row has."""
+def best_pairs(ids: np.ndarray, unit: np.ndarray, worst: np.ndarray, keep: int, least: float) -> tuple[np.ndarray, ...]:
+    """Pairs (id, id, cosine, tie) of a few rows, all compared.
+
+    Each row gets its `keep` nearest others, as far as one of both gains: `worst` is
+    what a row has.  Ties connect all rows that links of at least `least` connect.
+    """
     cosine = unit @ unit.T
     np.fill_diagonal(cosine, -2)
     n = min(keep, len(ids) - 1)
     near = np.argpartition(-cosine, n - 1, axis=1)[:, :n] if n > 0 else np.empty((len(ids), 0), np.int64)
     i, j = np.repeat(np.arange(len(ids)), near.shape[1]), near.ravel()
-    gains = (ids[i] != ids[j]) & (cosine[i, j] > np.minimum(least[i], least[j]))
-    return ids[i[gains]], ids[j[gains]], cosine[i[gains], j[gains]]
+    gains = (ids[i] != ids[j]) & (cosine[i, j] > np.minimum(worst[i], worst[j]))
+    i, j = i[gains], j[gains]
+    tie = np.zeros(len(i), bool)
+    linked = cosine >= least
+    if linked.any():
+        root = np.arange(len(ids))
+        merge(root, *np.nonzero(linked))
+        tied = np.flatnonzero(root != np.arange(len(ids)))
+        i, j, tie = np.append(i, tied), np.append(j, root[tied]), np.append(tie, np.ones(len(tied), bool))
+    return ids[i], ids[j], cosine[i, j], tie
 
 
 def runs(keys: np.ndarray, longest: int) -> Iterator[slice]:
@@ -68,19 +82,19 @@ def runs(keys: np.ndarray, longest: int) -> Iterator[slice]:
         start = end
 
 
-def compare_runs(key: str, longest: int):
-    """A function on groups of rows (`id`, `vector`, `least` and the key) that compares the rows of each key."""
+def compare_runs(key: str, longest: int, least: float):
+    """A function on groups of rows (`id`, `vector`, `worst` and the key) that compares the rows of each key."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, same in rows.groupby(rows["vector"].map(len)):
             same = same.sort_values([key, "place", "id"] if "place" in same else [key, "id"])
-            unit, ids, least = unit_rows(same["vector"]), same["id"].to_numpy(), same["least"].to_numpy()
+            unit, ids, worst = unit_rows(same["vector"]), same["id"].to_numpy(), same["worst"].to_numpy()
             for run in runs(same[key].to_numpy(), longest):
                 if run.stop - run.start > 1:
-                    found.append(best_pairs(ids[run], unit[run], least[run], NEIGHBOURS))
-        parts = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], []]
-        return pd.DataFrame(dict(zip("ab", parts[:2], strict=True)) | {"cosine": parts[2]})
+                    found.append(best_pairs(ids[run], unit[run], worst[run], NEIGHBOURS, least))
+        parts = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], [], []]
+        return pd.DataFrame(dict(zip(["a", "b", "cosine", "tie"], parts, strict=True)))
 
     return compare
 
@@ -89,7 +103,7 @@ def tasks(nodes: DataFrame, rows_each: int) -> int:
     return max(1, nodes.count() * rows_each // TASK_ROWS)
 
 
-def hyperplane_pairs(nodes: DataFrame, round_no: int) -> DataFrame:
+def hyperplane_pairs(nodes: DataFrame, round_no: int, least: float) -> DataFrame:
     """Pairs of near nodes among those that share a bucket of some hyperplane set."""
 
     @F.pandas_udf("array<struct<code: long, place: double>>")
@@ -110,29 +124,33 @@ def hyperplane_pairs(nodes: DataFrame, round_no: int) -> DataFrame:
         nodes.join(small(sizes), "label")
         .select("id", "label", "vector", bits.alias("bits"), F.posexplode(codes("vector")).alias("planes", "x"))
         .withColumn("bucket", F.expr(f"xxhash64(label, planes, x.code div shiftleft(1L, {CODE_BITS} - bits))"))
-        .select("id", "vector", "bucket", "x.place", F.lit(-2.0).alias("least"))
+        .select("id", "vector", "bucket", "x.place", F.lit(-2.0).alias("worst"))
     )
     task = F.pmod("bucket", F.lit(tasks(nodes, HYPERPLANE_SETS)))
-    return placed.groupBy(task.alias("task")).applyInPandas(compare_runs("bucket", 4 * BUCKET_ROWS), PAIRS)
+    return placed.groupBy(task.alias("task")).applyInPandas(compare_runs("bucket", 4 * BUCKET_ROWS, least), PAIRS)
 
 
 def best_neighbours(pairs: DataFrame) -> DataFrame:
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
+    """The pairs that are `near`, among the best of `a`, or a `tie`."""
+    back = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", F.lit(False).alias("tie"))
+    both = pairs.select("a", "b", "cosine", "tie").unionByName(back)
+    both = both.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("tie").alias("tie"))
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return both.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("n", rank).where(f"n <= {NEIGHBOURS}").drop("n")
+    return both.withColumn("near", rank <= NEIGHBOURS).where("near or tie")
 
 
-def refine(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+def refine(nodes: DataFrame, lists: DataFrame, least: float) -> DataFrame:
     """Compares the neighbours of every node with each other and keeps the best for each."""
-    full = F.when(F.count("b") == NEIGHBOURS, F.min("cosine")).otherwise(-2.0).alias("least")
-    known = nodes.join(lists.groupBy(F.col("a").alias("id")).agg(full), "id").select("id", "vector", "least")
-    around = lists.select(F.col("a").alias("centre"), F.col("b").alias("id")).unionByName(
-        lists.select(F.col("b").alias("centre"), F.col("a").alias("id"))
+    near = lists.where("near")
+    full = F.when(F.count("b") == NEIGHBOURS, F.min("cosine")).otherwise(-2.0).alias("worst")
+    known = nodes.join(near.groupBy(F.col("a").alias("id")).agg(full), "id").select("id", "vector", "worst")
+    around = near.select(F.col("a").alias("centre"), F.col("b").alias("id")).unionByName(
+        near.select(F.col("b").alias("centre"), F.col("a").alias("id"))
     )
     task = F.pmod(F.xxhash64("centre"), F.lit(tasks(nodes, 2 * NEIGHBOURS)))
-    near = around.distinct().join(known, "id").groupBy(task.alias("task"))
-    found = near.applyInPandas(compare_runs("centre", 4 * BUCKET_ROWS), PAIRS)
-    return best_neighbours(lists.unionByName(found))
+    met = around.distinct().join(known, "id").groupBy(task.alias("task"))
+    found = met.applyInPandas(compare_runs("centre", 4 * BUCKET_ROWS, least), PAIRS)
+    return best_neighbours(lists.drop("near").unionByName(found))
 
 
 def count_links(members: DataFrame, least: float) -> DataFrame:
@@ -199,10 +217,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     nodes = cut_lineage(nodes)
     lists, round_no = None, 0
     while True:
-        pairs = hyperplane_pairs(nodes, round_no)
-        lists = cut_lineage(best_neighbours(pairs if lists is None else pairs.unionByName(lists)))
-        lists = cut_lineage(refine(nodes, lists))
-        groups = connected_components(lists.where(F.col("cosine") >= least).select("a", "b"))
+        pairs = hyperplane_pairs(nodes, round_no, least)
+        lists = cut_lineage(best_neighbours(pairs if lists is None else pairs.unionByName(lists.drop("near"))))
+        lists = cut_lineage(refine(nodes, lists, least))
+        groups = connected_components(lists.where("tie").select("a", "b"))
         members = nodes.join(small(groups), nodes["id"] == groups["node"], "left").drop("node")
         members = cut_lineage(members.withColumn("component", F.coalesce("component", "id")))
         if recall(members, least) >= LEAST_RECALL:

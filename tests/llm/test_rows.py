@@ -51,6 +51,15 @@ def test_vector_links_equal_brute_force(spark):
     assert {r.vec_id: r.n_links for r in found.collect()} == counts
 
 
+def test_tight_groups_that_link_are_one_group(spark):
+    rng = np.random.default_rng(6)
+    centres = np.eye(16)[0], np.array([0.988, (1 - 0.988**2) ** 0.5, *[0] * 14])
+    vectors = np.vstack([c + 0.002 * rng.standard_normal((10, 16)) for c in centres])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = vector_groups.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {(r.n_links, r.component_id, r.kept) for r in found.collect()} == {(19, 0, True), (19, 0, False)}
+
+
 @pytest.fixture(scope="module")
 def irregular(spark):
     """Nulls in every column, repeated rows, an empty and a long text, and extra columns named like results."""
