@@ -9,8 +9,10 @@
    the lists: each comparison also hands on ties, as few as connect all that it
    found linked.  Then all members of a group are compared, in blocks, which gives
    exact link counts without a row for each pair.
-4. An audit compares a sample of nodes with all vectors.  While the groups miss
-   more than `1 - LEAST_RECALL` of its links, further hyperplanes and rounds follow.
+4. An audit compares a sample of nodes with all vectors.  Nodes are rated apart by
+   how many links they have, so that a large group can't hide what small ones lack.
+   While the groups miss more than `1 - LEAST_RECALL` of the links of any such
+   class, further hyperplanes and rounds follow.
 
 Only vectors with equal labels and lengths are compared.  Those without a label,
 null or zero vectors, and vectors with null or non-finite components link with
@@ -41,6 +43,8 @@ BLOCK_ROWS = 2000
 TASK_ROWS = 20_000
 AUDIT_ROWS = 1000
 LEAST_RECALL = 0.99
+#: Links this close to the threshold may round to either side of it; the audit doesn't ask for them.
+ROUNDING = 1e-9
 PAIRS = "a long, b long, cosine double, tie boolean"
 
 
@@ -185,25 +189,33 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
 
 
 def recall(members: DataFrame, least: float) -> float:
-    """The share of links of a sample of nodes, found by comparing it with all, that lie within a group."""
+    """The share of its links that a sampled node has within its group, where it is lowest.
+
+    A sample of nodes is compared with all.  The share is averaged over the nodes of
+    one class: those with 1 link, 2 to 3, 4 to 7, and so on.
+    """
     sample = members.orderBy(F.xxhash64("id")).limit(AUDIT_ROWS).select("id", "label", "vector", "component").toPandas()
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        there, found = np.zeros(len(sample), np.int64), np.zeros(len(sample), np.int64)
         for rows in frames:
-            there = found = 0
             keys = [rows["label"], rows["vector"].map(len)]
             for (label, length), group in rows.groupby(keys):
-                asked = sample[(sample["label"] == label) & (sample["vector"].map(len) == length)]
-                if len(asked):
-                    linked = unit_rows(asked["vector"]) @ unit_rows(group["vector"]).T >= least
+                at = np.flatnonzero((sample["label"] == label) & (sample["vector"].map(len) == length))
+                if len(at):
+                    asked = sample.iloc[at]
+                    linked = unit_rows(asked["vector"]) @ unit_rows(group["vector"]).T >= least + ROUNDING
                     linked &= asked["id"].to_numpy()[:, None] != group["id"].to_numpy()
-                    there += linked.sum()
-                    found += (linked & (asked["component"].to_numpy()[:, None] == group["component"].to_numpy())).sum()
-            yield pd.DataFrame({"there": [there], "found": [found]})
-
-    counts = members.select("id", "label", "vector", "component").mapInPandas(compare, "there long, found long")
-    there, found = counts.agg(F.sum("there"), F.sum("found")).first()
-    return found / there if there else 1.0
+                    there[at] += linked.sum(axis=1)
+                    found[at] += (linked & (asked["component"].to_numpy()[:, None] == group["component"].to_numpy())).sum(axis=1)
+        some = there > 0
+        yield pd.DataFrame({"id": sample["id"][some], "there": there[some], "found": found[some]})
+
+    counts = members.select("id", "label", "vector", "component").mapInPandas(compare, "id long, there long, found long")
+    each = counts.groupBy("id").agg(F.sum("there").alias("there"), F.sum("found").alias("found"))
+    classes = each.groupBy(F.floor(F.log2("there")).alias("class")).agg(F.avg(F.col("found") / F.col("there")).alias("share"))
+    lowest = classes.agg(F.min("share")).first()[0]
+    return 1.0 if lowest is None else lowest
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:

@@ -60,6 +60,16 @@ def test_tight_groups_that_link_are_one_group(spark):
     assert {(r.n_links, r.component_id, r.kept) for r in found.collect()} == {(19, 0, True), (19, 0, False)}
 
 
+def test_large_group_does_not_hide_missed_small_ones(spark):
+    rng = np.random.default_rng(7)
+    large = np.eye(32)[0] + 0.001 * rng.standard_normal((300, 32))
+    pairs = np.repeat(rng.standard_normal((5, 32)), 2, axis=0) + 0.001 * rng.standard_normal((10, 32))
+    rows = [(i, v.tolist(), 1, 0 if i < 300 else i) for i, v in enumerate(np.vstack([large, pairs]))]
+    members = spark.createDataFrame(rows, "id long, vector array<double>, label int, component long")
+    assert vector_groups.recall(members, 0.98) < vector_groups.LEAST_RECALL
+    assert vector_groups.recall(members.where("id < 300"), 0.98) == 1
+
+
 @pytest.fixture(scope="module")
 def irregular(spark):
     """Nulls in every column, repeated rows, an empty and a long text, and extra columns named like results."""
