@@ -7,10 +7,13 @@ together with their host.  A line is removed if it stands in more than
 `max_documents` different documents of its host.
 
 Different is the point: copies of one good document must not condemn each
-other.  Exact copies count once.  Near copies consist of shared lines almost
-wholly, whereas boilerplate also stands in pages that are mostly their own.  Only
-such pages are counted: those where lines shared by more than `max_documents`
-documents make up less than half of the text.
+other, so exact copies count once, and so do near copies.  Boilerplate comes with
+text of the page's own, whereas a near copy is no longer than what it shares.  So
+documents that consist mostly of lines in more than `max_documents` documents are
+put together by the smallest hash of these lines.  Those that exceed the lines
+common to most of their group by less than `MIN_OWN_SHARE` of their text are near
+copies of each other.  Pages with even less text of their own look the same; their
+boilerplate is only found if other pages hold it too.
 
 A few per-document rules come first (`base_failed`): fewer than `MIN_WORDS`
 words, or more than half of the words in repeated three-word windows.
@@ -30,6 +33,7 @@ from boxoffice.session import cut_lineage
 MIN_WORDS = 50
 MAX_DOCUMENTS = 20
 MIN_KEPT_SHARE = 0.3
+MIN_OWN_SHARE = 0.1
 WINDOW = 3
 
 
@@ -98,8 +102,21 @@ def document_statistics(docs: DataFrame, text: str = "text", host: str = "source
     )
 
 
-def depleted_documents(stats: DataFrame, max_documents: int, min_kept_share: float) -> DataFrame:
-    """`_doc` of documents that keep under `min_kept_share` of their characters once frequent lines are gone."""
+def one_for_near_copies(profile: DataFrame) -> DataFrame:
+    """`line` and `counted` for the shared lines of each document: itself, or what stands for all its near copies."""
+    kin = F.when(2 * F.col("in_shared") >= F.col("all"), F.array_min("lines.line")).alias("kin")
+    documents = profile.select("_doc", "all", "lines", kin)
+    held = documents.where("kin is not null").select("kin", F.explode("lines").alias("x")).groupBy("kin", "x.line")
+    held = cut_lineage(held.agg(F.count(F.lit(1)).alias("n"), F.max("x.chars").alias("chars")))
+    sizes = held.where("line = kin").select("kin", F.col("n").alias("size"))  # all of a group hold this line
+    common = held.join(sizes, "kin").where("2 * n > size").groupBy("kin").agg(F.sum("chars").alias("common"))
+    near_copy = F.col("common") >= (1 - MIN_OWN_SHARE) * F.col("all")
+    counted = F.when(near_copy, F.col("kin")).otherwise(F.col("_doc")).alias("counted")
+    return documents.join(small(cut_lineage(common)), "kin", "left").select(F.explode("lines.line").alias("line"), counted).distinct()
+
+
+def documents_with_frequent_lines(stats: DataFrame, max_documents: int, min_kept_share: float) -> DataFrame:
+    """`_doc`, its `frequent` lines, and whether it is `depleted`: keeps under `min_kept_share` of its characters without them."""
     distinct = stats.where(F.size("_lines") > 0).groupBy("_doc").agg(F.any_value("_lines").alias("_lines"))
     lines = distinct.select("_doc", F.explode("_lines").alias("x")).groupBy("_doc", "x.line")
     lines = lines.agg(F.sum("x.chars").alias("chars"))
@@ -116,11 +133,12 @@ def depleted_documents(stats: DataFrame, max_documents: int, min_kept_share: flo
         .where("in_shared > 0")
     )
     profile = cut_lineage(profile)
-    ordinary = profile.where(2 * F.col("in_shared") < F.col("all")).select(F.explode("lines.line").alias("line"))
-    frequent = cut_lineage(ordinary.groupBy("line").count().where(F.col("count") > max_documents).select("line"))
+    counts = one_for_near_copies(profile).groupBy("line").count()
+    frequent = cut_lineage(counts.where(F.col("count") > max_documents).select("line"))
     removed = profile.select("_doc", "all", F.explode("lines").alias("x")).select("_doc", "all", "x.*")
-    removed = removed.join(small(frequent), "line", "left_semi").groupBy("_doc", "all").agg(F.sum("chars").alias("removed"))
-    return removed.where(1 - F.col("removed") / F.col("all") < min_kept_share).select("_doc")
+    removed = removed.join(small(frequent), "line", "left_semi").groupBy("_doc", "all")
+    removed = removed.agg(F.sum("chars").alias("removed"), F.collect_list("line").alias("frequent"))
+    return removed.select("_doc", "frequent", (1 - F.col("removed") / F.col("all") < min_kept_share).alias("depleted"))
 
 
 def judge_documents(
@@ -134,7 +152,8 @@ def judge_documents(
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     others = [c for c in docs.columns if c not in (text, *names, "depleted", "kept", "_doc", "_lines")]
     stats = cut_lineage(document_statistics(docs, text, host).select(*others, *names, "_doc", "_lines"))
-    depleted = cut_lineage(depleted_documents(stats, max_documents, min_kept_share)).withColumn("depleted", F.lit(True))
+    found = documents_with_frequent_lines(stats, max_documents, min_kept_share)
+    depleted = cut_lineage(found.where("depleted").select("_doc", "depleted"))
     return (
         stats.drop("_lines")
         .join(small(depleted), "_doc", "left")

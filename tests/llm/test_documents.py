@@ -46,6 +46,17 @@ def test_boilerplate_pages_go_and_copies_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in articles + copies + near}
 
 
+def test_thin_pages_go_without_help_of_others(spark):
+    menu = "\n".join(prose(900 + i, 12) for i in range(5))
+    pages = [(i, menu + "\n" + prose(i, 15), "host") for i in range(60)]
+    edited = [[prose(3000 + k, 20) for k in range(6)] for _ in range(60)]
+    for i, lines in enumerate(edited):
+        lines[i % 6] += " " + prose(i, 1)
+    copies = [(100 + i, "\n".join(lines), "host") for i, lines in enumerate(edited)]
+    kept = line_rules.keep_good_documents(documents(spark, pages + copies))
+    assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in copies}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 1 + i % 40), ["a", "b", "c", None][min(3, i % 20)]) for i in range(700)]
     drawn = mixing.draw(documents(spark, rows))
