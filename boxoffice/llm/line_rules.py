@@ -163,9 +163,23 @@ def judge_documents(
     )
 
 
-def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """The rows of `docs` that pass every rule, unchanged."""
-    key = F.xxhash64(F.col(host), F.lit("\n"), F.col(text))
-    verdicts = judge_documents(docs.select(key.alias("key"), text, host), text, host)
-    rejected = cut_lineage(verdicts.where(~F.col("kept")).select("key").distinct())
-    return docs.join(small(rejected), key == rejected["key"], "left_anti")
+def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source", length: str | None = None) -> DataFrame:
+    """The rows of `docs` that pass every rule, their text without frequent lines; `length` names a column that holds its length."""
+    stats = cut_lineage(document_statistics(docs.select(text, host), text, host).select("_doc", "base_failed", "_lines"))
+    found = documents_with_frequent_lines(stats, MAX_DOCUMENTS, MIN_KEPT_SHARE)
+    failed = stats.where("base_failed").select("_doc", F.lit(None).cast("array<long>").alias("frequent"), F.lit(True).alias("depleted"))
+    changes = found.unionByName(failed).groupBy("_doc")
+    changes = cut_lineage(changes.agg(F.max("depleted").alias("rejected"), F.first("frequent", ignorenulls=True).alias("frequent")))
+    key = F.xxhash64(docs[host], F.lit("\n"), docs[text])
+    joined = docs.join(small(changes), key == changes["_doc"], "left").where(~F.coalesce(changes["rejected"], F.lit(False)))
+    frequent = changes["frequent"]
+    own = F.filter(
+        F.split(docs[text], "\n"),
+        lambda x: ~F.array_contains(frequent, F.xxhash64(docs[host], F.lit("\n"), normalised(x))),
+    )
+    cleaned = F.when(frequent.isNull(), docs[text]).otherwise(F.array_join(own, "\n")).alias(text)
+    kept = joined.select(*[cleaned if c == text else docs[c] for c in docs.columns], frequent.isNotNull().alias("_cleaned"))
+    if length:
+        new_length = F.when(F.col("_cleaned"), F.length(text)).otherwise(F.col(length))
+        kept = kept.withColumn(length, new_length.cast(docs.schema[length].dataType))
+    return kept.drop("_cleaned")

@@ -18,8 +18,8 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops short and repetitive documents, and those made up of lines that their source repeats."""
-    return line_rules.keep_good_documents(docs)
+    """Drops short and repetitive documents, lines that their source repeats, and documents made up of such lines."""
+    return line_rules.keep_good_documents(docs, length="n_chars")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_thin_pages_go_without_help_of_others(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in copies}
 
 
+def test_kept_documents_lose_frequent_lines_only(spark):
+    own = {i: prose(i, 40) + "\n\n" + prose(100 + i, 40) for i in range(30)}
+    pages = [(i, f"Menu {i}\n{text}\n  menu 7", "host") for i, text in own.items()] + [(50, "Menu 1\n" + own[1], "other")]
+    kept = line_rules.keep_good_documents(documents(spark, pages), length="n_chars").collect()
+    expected = {i: (f"Menu {i}\n" if i > 9 else "") + text for i, text in own.items()} | {50: "Menu 1\n" + own[1]}
+    assert {r.doc_id: r.text for r in kept} == expected and all(r.n_chars == len(r.text) for r in kept)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 1 + i % 40), ["a", "b", "c", None][min(3, i % 20)]) for i in range(700)]
     drawn = mixing.draw(documents(spark, rows))
