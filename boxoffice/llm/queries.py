@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.llm import line_rules, mixing, packing, quality_classifier, sharding, simhash, url_filters, vector_groups
+from boxoffice.llm import (
+    byte_pairs,
+    line_rules,
+    mixing,
+    packing,
+    quality_classifier,
+    sharding,
+    simhash,
+    url_filters,
+    vector_groups,
+)
 from boxoffice.session import cut_lineage
 
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
@@ -90,3 +100,15 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and group of every stored embedding."""
     return vector_groups.near_duplicate_vectors(read(spark, sf_dir, "embeddings"))
+
+
+def document_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and of the text that they decode to."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), tokenizer_file()).alias("ids"))
+    docs = docs.withColumn("decoded", byte_pairs.decode(F.col("ids"), tokenizer_file()))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
