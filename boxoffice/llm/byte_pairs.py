@@ -9,6 +9,8 @@ strings together again, the way the definition's decoder says.
 
 No piece reaches from a character to white space behind it, so texts are
 cut there, and each Python worker keeps the ids of the stretches that it has seen.
+Where the definition drops white space and splits punctuation off, plain words need
+neither normaliser nor splitter.
 
 A null text counts as empty; empty texts have no ids.  Rows are independent, so
 repeated rows, other columns and empty tables need no care.
@@ -25,18 +27,22 @@ from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_STRETCHES = 400_000
+CACHED_STRETCHES = 700_000
 STRETCH = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+WORD = re.compile(r"[^ \t-\r]+")
+PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,:;!?]?)")
 
 
-class BytePairs:
-    """The merge rules and vocabulary strings of one tokenizer definition."""
+class BytePairs(dict):
+    """The merge rules and vocabulary strings of one tokenizer definition; maps stretches of text to their ids, as bytes."""
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         parsed = json.loads(definition)
         model, decoder = parsed["model"], (parsed.get("decoder") or {}).get("type")
         unsupported = [k for k in ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges") if model.get(k)]
@@ -54,8 +60,15 @@ class BytePairs:
         self.special = {t["content"]: t["id"] for t in parsed.get("added_tokens") or []}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
-        self.strings = {i: s for s, i in (self.vocabulary | self.special).items()}
-        self.known: dict[str, bytes] = {}
+        by_id = {i: s for s, i in (self.vocabulary | self.special).items()}
+        strings = [by_id.get(i, "") for i in range(max(by_id, default=-1) + 1)]
+        if self.byte_level:
+            strings = [s.encode() if s in self.special else bytes(map(BYTE_OF.__getitem__, s)) for s in strings]
+        self.strings = pa.array(strings, pa.binary())
+        normal = self.normalizer.normalize_str("Ab, C") if self.normalizer else "Ab, C"
+        apart = [piece for piece, _ in self.splitter.pre_tokenize_str("ab, c")] == ["ab", ",", "c"]
+        self.plain = {"ab, c": str.lower, "Ab, C": str}.get(normal) if apart else None
+        self.stretch = WORD if self.plain else STRETCH
 
     def merge(self, piece: str) -> list[int]:
         """The ids of one piece."""
@@ -63,27 +76,42 @@ class BytePairs:
         ids = [self.vocabulary[s] for s in symbols if s in self.vocabulary]
         if len(ids) < 2:
             return ids
-        after, before = [*range(1, len(ids)), -1], list(range(-1, len(ids) - 1))
-        merges = self.merges
-        queue = [(merges[pair][0], at, pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        n, merges = len(ids), self.merges
+        after, before = [*range(1, n), -1], list(range(-1, n - 1))
+        # An entry is rank * n + place, which sorts by rank and then by place.
+        queue = [merges[pair][0] * n + at for at, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
         heapify(queue)
         while queue:
-            _, at, pair = heappop(queue)
+            rank, at = divmod(heappop(queue), n)
             right = after[at]
-            if right < 0 or (ids[at], ids[right]) != pair:
+            found = merges.get((ids[at], ids[right]))
+            if right < 0 or found is None or found[0] != rank:
                 continue  # stale: one of the two has been merged with another symbol
-            ids[at], ids[right] = merges[pair][1], -1
+            ids[at], ids[right] = found[1], -1
             after[at] = following = after[right]
             if following >= 0:
                 before[following] = at
-            for left in (before[at], at):
-                if left >= 0 and after[left] >= 0:
-                    pair = ids[left], ids[after[left]]
-                    if pair in merges:
-                        heappush(queue, (merges[pair][0], left, pair))
+                if more := merges.get((found[1], ids[following])):
+                    heappush(queue, more[0] * n + at)
+            left = before[at]
+            if left >= 0 and (more := merges.get((ids[left], found[1]))):
+                heappush(queue, more[0] * n + left)
         return [i for i in ids if i >= 0]
 
-    def stretch_ids(self, stretch: str) -> bytes:
+    def __missing__(self, stretch: str) -> bytes:
+        if self.plain and (word := PLAIN_WORD.fullmatch(stretch)):
+            letters, stop = self.plain(word[1]), word[2]
+            if stop or letters != stretch:
+                found = self[letters] + (self[stop] if stop else b"")
+            else:
+                found = array("i", self.merge(letters)).tobytes()
+        else:
+            found = self.split_and_merge(stretch)
+        if len(self) < CACHED_STRETCHES:  # frequent ones turn up early
+            self[stretch] = found
+        return found
+
+    def split_and_merge(self, stretch: str) -> bytes:
         ids = array("i")
         for part in self.special_pattern.split(stretch) if self.special_pattern else [stretch]:
             if part in self.special:
@@ -96,21 +124,15 @@ class BytePairs:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as native 32-bit integers."""
-        known, parts = self.known, []
-        for stretch in STRETCH.findall(text):
-            found = known.get(stretch)
-            if found is None:
-                found = self.stretch_ids(stretch)
-                if len(known) < CACHED_STRETCHES:  # frequent ones turn up early
-                    known[stretch] = found
-            parts.append(found)
-        return b"".join(parts)
-
-    def decode(self, ids: list[int]) -> str:
-        strings = map(self.strings.__getitem__, ids)
+        return b"".join(map(self.__getitem__, self.stretch.findall(text)))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The vocabulary strings of each row of ids, put together."""
+        strings = pa.ListArray.from_arrays(ids.offsets, self.strings.take(ids.values), mask=ids.is_null())
+        joined = pc.binary_join(strings, b"" if self.byte_level else b" ")
         if not self.byte_level:
-            return " ".join(strings)
-        return b"".join(bytes(map(BYTE_OF.__getitem__, s)) if s not in self.special else s.encode() for s in strings).decode(errors="replace")
+            return joined.cast(pa.string())
+        return pa.array([(text.as_py() or b"").decode(errors="replace") for text in joined], pa.string())
 
 
 def _byte_characters() -> dict[str, int]:
@@ -148,7 +170,6 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts_of(arrays: pa.Array) -> pa.Array:
-        codec = byte_pairs(definition)
-        return pa.array([codec.decode(a.as_py() or []) for a in arrays], pa.string())
+        return byte_pairs(definition).decode(arrays)
 
     return texts_of(ids)
