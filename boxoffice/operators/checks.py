@@ -144,13 +144,14 @@ def check_cancel_references(t: Tables) -> DataFrame:
     """Audit rows pointing at missing tickets, events or spectators; three rows, zeros included.
 
     Each reference is one anti join of the audit log against a key list, and
-    the three counts come from one pass over the flagged rows.
+    the three counts come from one pass over the flagged rows.  Keys are made distinct
+    first, so a repeated one doesn't multiply the audit rows.
     """
     flagged = (
         t.cancel.select("tno", "ecode", "sno")
-        .join(t.ticket.select("tno").withColumn("has_ticket", F.lit(True)), "tno", "left")
-        .join(t.event.select("ecode").withColumn("has_event", F.lit(True)), "ecode", "left")
-        .join(t.spectator.select("sno").withColumn("has_spectator", F.lit(True)), "sno", "left")
+        .join(t.ticket.select("tno").distinct().withColumn("has_ticket", F.lit(True)), "tno", "left")
+        .join(t.event.select("ecode").distinct().withColumn("has_event", F.lit(True)), "ecode", "left")
+        .join(t.spectator.select("sno").distinct().withColumn("has_spectator", F.lit(True)), "sno", "left")
     )
     refs = [("cancel_fk_tno", "has_ticket"), ("cancel_fk_ecode", "has_event"), ("cancel_fk_sno", "has_spectator")]
     aggs = []
