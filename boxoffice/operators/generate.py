@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.schema import Tables
@@ -18,22 +18,30 @@ from boxoffice.schema import Tables
 DEFAULT_AS_OF = dt.datetime(2024, 6, 15)
 # Tickets 9000 to 10000 inclusive are the generator's cancelled block.
 FIRST_CANCELLED, LAST_CANCELLED = 9000, 10000
-# Three-digit event codes and the email pattern keep codes at 4 and emails at 20 characters.
-MAX_EVENTS = 999
-MAX_SPECTATORS = 999
+#: Up to here event codes are E001, E002, ... and addresses end in example.com.
+SHORT_NUMBERS = 999
+#: Later codes are numbers to base 36, which would come to E000 next; later addresses have room for six digits.
+MAX_EVENTS = int("E000", 36) - 1
+MAX_SPECTATORS = 999_999
 
 
 class KeyConflictError(RuntimeError):
     """A generated key already exists in the target tables."""
 
 
+def _code(number: Column) -> Column:
+    """The code of an event number, always four characters."""
+    short = F.concat(F.lit("E"), F.lpad(number.cast("string"), 3, "0"))
+    return F.when(number <= SHORT_NUMBERS, short).otherwise(F.lpad(F.conv(number.cast("string"), 10, 36), 4, "0"))
+
+
 def sample_data(spark: SparkSession, n_events: int = 100, n_spectators: int = 100, as_of: dt.datetime = DEFAULT_AS_OF) -> Tables:
     if not (1 <= n_events <= MAX_EVENTS and 1 <= n_spectators <= MAX_SPECTATORS):
-        raise ValueError(f"n_events and n_spectators must lie in 1..{MAX_EVENTS}")
+        raise ValueError(f"n_events must lie in 1..{MAX_EVENTS} and n_spectators in 1..{MAX_SPECTATORS}")
     i = F.col("id") + 1
-    code = F.concat(F.lit("E"), F.lpad(i.cast("string"), 3, "0"))
+    domain = F.when(i <= SHORT_NUMBERS, "@example.com").otherwise("@mail.com")
     event = spark.range(n_events).select(
-        code.alias("ecode"),
+        _code(i).alias("ecode"),
         F.concat(F.lit("Event"), i.cast("string")).alias("edesc"),
         F.concat(F.lit("Location"), i.cast("string")).alias("elocation"),
         F.lit(dt.date(2024, 7, 1)).alias("edate"),
@@ -43,14 +51,14 @@ def sample_data(spark: SparkSession, n_events: int = 100, n_spectators: int = 10
     spectator = spark.range(n_spectators).select(
         i.cast("long").alias("sno"),
         F.concat(F.lit("Spectator"), i.cast("string")).alias("sname"),
-        F.concat(F.lit("email"), i.cast("string"), F.lit("@example.com")).alias("semail"),
+        F.concat(F.lit("email"), i.cast("string"), domain).alias("semail"),
     )
     n = F.lit(n_spectators)
     ev = (F.col("id") / n).cast("long") + 1
     sp = F.col("id") % n + 1
     ticket = spark.range(n_events * n_spectators).select(
         (F.col("id") + 1).alias("tno"),
-        F.concat(F.lit("E"), F.lpad(ev.cast("string"), 3, "0")).alias("ecode"),
+        _code(ev).alias("ecode"),
         sp.cast("long").alias("sno"),
     )
     cancel = ticket.where(F.col("tno").between(FIRST_CANCELLED, LAST_CANCELLED)).select(

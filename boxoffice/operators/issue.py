@@ -47,11 +47,9 @@ def decide_ticket_requests(t: Tables, requests: DataFrame) -> DataFrame:
     first_of_pair = (
         req.where(pair).groupBy("ecode", "sno").agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("is_first"))
     )
-    stored_pairs = (
-        t.ticket.where(F.col("ecode").isNotNull() & F.col("sno").isNotNull())
-        .select("ecode", "sno", F.lit(True).alias("in_book"))
-        .distinct()
-    )
+    # Only requested pairs leave the scan of the ticket table, so a small batch shuffles few tickets.
+    asked = req.where(pair).select("ecode", "sno").distinct()
+    stored_pairs = t.ticket.select("ecode", "sno").join(asked, ["ecode", "sno"], "left_semi").distinct().withColumn("in_book", F.lit(True))
     events = t.event.select("ecode", F.lit(True).alias("event_exists"))
     holders = t.spectator.select("sno", F.lit(True).alias("holder_exists"))
 

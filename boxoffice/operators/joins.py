@@ -2,31 +2,50 @@
 
 One event (or one ticket number in the audit log) can hold a large fraction of
 all rows.  A plain shuffle join sends every row of that key to a single task.
-`spread_join` splits the large side of each key over `fanout` salt values (as
-many as there are shuffle partitions, unless given) and copies the small side
-once per salt, so a hot key is handled by `fanout` tasks.  The salt is a hash of
-the row, not of its position, so a recomputed task deals its rows out alike.  AQE's skew-join split covers the same case at run time; the explicit
-salt also protects plans where AQE cannot split (for example a
-broadcast-free left join whose small side repeats a hot key).
+`spread_join` counts the large side's rows of each key first.  A key with more rows than one task
+should take is spread over several salt values, as many as its rows need, and only
+its rows of the small side are copied.  The salt is a hash of the row, not of its position,
+so a recomputed task deals its rows out alike.  AQE's skew-join split covers the same case at
+run time; the explicit salt also protects plans where AQE cannot split (for example
+a left join whose small side repeats a busy key).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
 _SALT = "__salt"
+_SALTS = "__salts"
 
 
-def spread_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", fanout: int | None = None) -> DataFrame:
-    """Equi-join `big` with `small` on `on`, spreading each key of `big` over `fanout` tasks.
+def busy_keys(big: DataFrame, on: list[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys of `big` with more than `rows_per_task` rows, and the number of tasks (`__salts`) that each needs.
 
-    `how` is `inner` or `left` (rows of `big` are kept).  The small side is
-    copied `fanout` times, so it should be the side with few rows per key.
+    There are at most as many as `big` would fill tasks, which makes them few enough to broadcast.
+    """
+    counted = big.groupBy(*on).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).cast("int").alias(_SALTS))
+    return F.broadcast(counted.where(F.col(_SALTS) > 1))
+
+
+def salted(df: DataFrame, busy: DataFrame, on: list[str], salt: Column) -> DataFrame:
+    """`df` with a salt, which `salt` gives for rows of busy keys; it is 0 for all others."""
+    return df.join(busy, on, "left").withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1))).withColumn(_SALT, salt).drop(_SALTS)
+
+
+def copied(small: DataFrame, busy: DataFrame, on: list[str]) -> DataFrame:
+    """`small` once for each salt of its key, so once for keys that aren't busy."""
+    return salted(small, busy, on, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
+
+
+def spread_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Equi-join `big` with `small` on `on`, spreading each busy key of `big` over as many tasks as its rows need.
+
+    `how` is `inner` or `left` (rows of `big` are kept).  The small side should be the one with few rows per key.
     """
     if how not in ("inner", "left"):
         raise ValueError("spread_join supports inner and left joins")
-    fanout = fanout or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(*big.columns), F.lit(fanout)).cast("int"))
-    salted_small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
-    return salted_big.join(salted_small, on=[*on, _SALT], how=how).drop(_SALT)
+    busy = busy_keys(big, on, rows_per_task)
+    dealt = salted(big, busy, on, F.pmod(F.xxhash64(*big.columns), F.col(_SALTS)).cast("int"))
+    return dealt.join(copied(small, busy, on), on=[*on, _SALT], how=how).drop(_SALT)

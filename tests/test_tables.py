@@ -122,3 +122,15 @@ def test_quoted_fields_are_trimmed_inside_too(spark):
     lines = spark.createDataFrame([("f", 1, 'A100,"  Hall, A "," ",2024-07-01,10:00,5')], "src_file string, line_no int, line string")
     row = split_event_lines(lines).first()
     assert (row.raw_edesc, row.raw_elocation) == ("Hall, A", None)
+
+
+def test_large_sample_data_has_unique_keys(spark):
+    from boxoffice.operators import generate
+
+    made = generate.sample_data(spark, 5000, 2000)
+    codes = [r.ecode for r in made.event.collect()]
+    people = made.spectator.collect()
+    assert len(set(codes)) == 5000 and {len(c) for c in codes} == {4}
+    assert len({r.semail for r in people}) == 2000 and max(len(v) for r in people for v in (r.sname, r.semail)) <= 20
+    assert codes[:999] == [f"E{i:03}" for i in range(1, 1000)]
+    assert made.ticket.join(made.event, "ecode", "left_semi").count() == 5000 * 2000
