@@ -161,7 +161,8 @@ def encode(text: Column, tokenizer_file: str) -> Column:
         values = pa.Array.from_buffers(pa.int32(), sum(map(len, ids)) // 4, [None, pa.py_buffer(b"".join(ids))])
         return pa.ListArray.from_arrays(pa.array(accumulate((len(i) // 4 for i in ids), initial=0), pa.int32()), values)
 
-    return ids_of(text)
+    # Else Spark would encode once more for each further use of the ids.
+    return ids_of.asNondeterministic()(text)
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
