@@ -99,6 +99,12 @@ def issue_tickets(t: Tables, requests: DataFrame, reuse_numbers: bool = True) ->
     return ticket, outcomes.select("seq", "status", "reason", "tno")
 
 
+def issued_tickets(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The tickets that a batch added, without a look at those that were there."""
+    numbers = outcomes.where("status = 'applied'").select("seq", "tno")
+    return requests.join(numbers, "seq").select("tno", pad_code("ecode").alias("ecode"), "sno")
+
+
 def ticket_requests_from_commands(command_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split `E` lines into well-formed requests (seq, ecode, sno) and early rejections.
 

@@ -34,7 +34,7 @@ def _tickets_of_known_holders(t: Tables) -> DataFrame:
     return t.ticket.join(t.spectator.select("sno"), "sno", "left_semi")
 
 
-def _joined_ticket_counts(t: Tables, with_cancelled: bool = False) -> DataFrame:
+def joined_ticket_counts(t: Tables, with_cancelled: bool = False) -> DataFrame:
     """Per event code, tickets with a known holder; callers join the counts with the event table.
 
     With `with_cancelled`, also the number of those tickets whose own number
@@ -61,9 +61,13 @@ def attendance_by_location_date(t: Tables) -> DataFrame:
     Tickets must join both an event and a spectator.  A NULL venue forms its
     own group whose count is 0, because the count is of non-null venues.
     """
-    per_event = _joined_ticket_counts(t)
+    return group_attendance(joined_ticket_counts(t), t.event)
+
+
+def group_attendance(per_event: DataFrame, event: DataFrame) -> DataFrame:
+    """Tickets per venue and day, from the number `n` of each event code."""
     return (
-        per_event.join(t.event.select("ecode", "elocation", "edate"), "ecode")
+        per_event.join(event.select("ecode", "elocation", "edate"), "ecode")
         .groupBy("elocation", "edate")
         .agg(F.sum(F.when(F.col("elocation").isNotNull(), F.col("n")).otherwise(F.lit(0))).cast("long").alias("tickets_issued"))
     )
@@ -162,7 +166,7 @@ FROM event_catalog e LEFT JOIN per_event p ON e.ecode = p.ecode
 
 def venue_day_status_summary(t: Tables) -> DataFrame:
     """Attendance per venue and day, split into valid and cancelled (by ticket number) tickets."""
-    per_event = _joined_ticket_counts(t, with_cancelled=True)
+    per_event = joined_ticket_counts(t, with_cancelled=True)
     return (
         per_event.join(t.event.select("ecode", "elocation", "edate"), "ecode")
         .groupBy("elocation", "edate")

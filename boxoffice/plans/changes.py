@@ -8,10 +8,11 @@ read back from that folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxoffice.operators import deletes, ingest, inserts, issue, reports, updates
 from boxoffice.plans.outputs import write_and_read, write_frames
-from boxoffice.schema import read_feed, read_tables
+from boxoffice.schema import Tables, read_feed, read_tables
 from boxoffice.session import cut_lineage, new_run_dir
 
 
@@ -111,22 +112,57 @@ def event_change_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.change_notices(t, cut_lineage(new.event))
 
 
-def apply_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply uploads, event updates and ticket requests, each to the result of the one before.
-
-    Writes the final tables, every feed's outcomes and the quarantined upload lines.
-    Returns each event with its tickets issued and cancelled.
-    """
+def _apply_feeds(spark: SparkSession, data_dir: str) -> tuple[Tables, dict[str, DataFrame]]:
+    """The tables after uploads, event updates and ticket requests, and what became of each row of the feeds."""
     t = read_tables(spark, data_dir)
     accepted, uploaded, quarantine = ingest.ingest_event_lines(t, read_feed(spark, data_dir, "event_csv_lines"))
     t = t.replace(event=cut_lineage(t.event.unionByName(accepted)))
     t, updated = updates.update_events(t, read_feed(spark, data_dir, "event_updates"))
     t = t.replace(event=cut_lineage(t.event))
     ticket, issued = issue.issue_tickets(t, read_feed(spark, data_dir, "ticket_requests"))
-    frames = {"event": t.event, "ticket": ticket, "cancel": t.cancel, "quarantine": quarantine}
-    frames |= {"upload_outcomes": uploaded, "update_outcomes": updated, "request_outcomes": issued}
+    told = {"quarantine": quarantine, "upload_outcomes": uploaded, "update_outcomes": updated, "request_outcomes": issued}
+    return t.replace(ticket=ticket), told
+
+
+def apply_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply uploads, event updates and ticket requests, each to the result of the one before.
+
+    Writes the final tables, every feed's outcomes and the quarantined upload lines.
+    Returns each event with its tickets issued and cancelled.
+    """
+    t, told = _apply_feeds(spark, data_dir)
+    frames = {"event": t.event, "ticket": t.ticket, "cancel": t.cancel} | told
     run_dir = new_run_dir(spark, "apply_all_feeds")
     paths = write_frames(spark, "apply_all_feeds", frames, run_dir)
     final = t.replace(**{name: spark.read.parquet(paths[name]) for name in ("event", "ticket", "cancel")})
     sales = reports.event_sales_summary(final).select("ecode", "issued", "cancelled")
     return final.event.drop("edesc").join(sales, "ecode")
+
+
+def refresh_attendance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring stored attendance counts up to date after all feeds, and return each venue and day with its count before and after.
+
+    The counts are stored per event too.  After the feeds only the new tickets are counted and
+    added there; events that moved take their stored number along.
+    """
+    run_dir, t = new_run_dir(spark, "refresh_attendance_counts"), read_tables(spark, data_dir)
+
+    def store(version: str, per_event: DataFrame, event: DataFrame) -> tuple[DataFrame, DataFrame]:
+        folder = f"{run_dir}/{version}"
+        written = write_frames(spark, "refresh_attendance_counts", {"tickets_per_event": per_event}, folder)
+        per_event = spark.read.parquet(written["tickets_per_event"])
+        written = write_frames(spark, "refresh_attendance_counts", {"attendance": reports.group_attendance(per_event, event)}, folder)
+        return per_event, spark.read.parquet(written["attendance"])
+
+    per_event, before = store("before", reports.joined_ticket_counts(t), t.event)
+    new, told = _apply_feeds(spark, data_dir)
+    added = issue.issued_tickets(read_feed(spark, data_dir, "ticket_requests"), told["request_outcomes"])
+    more = reports.joined_ticket_counts(t.replace(ticket=added))
+    per_event = per_event.unionByName(more).groupBy("ecode").agg(F.sum("n").alias("n"))
+    _, after = store("after", per_event, new.event)
+
+    none = F.lit(None).cast("long")
+    both = before.select("elocation", "edate", F.col("tickets_issued").alias("tickets_before"), none.alias("tickets_after")).unionByName(
+        after.select("elocation", "edate", none.alias("tickets_before"), F.col("tickets_issued").alias("tickets_after"))
+    )
+    return both.groupBy("elocation", "edate").agg(F.max("tickets_before").alias("tickets_before"), F.max("tickets_after").alias("tickets_after"))

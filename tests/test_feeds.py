@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from boxoffice.operators import reports
 from boxoffice.operators.compare import changed_keys
 from boxoffice.plans import changes, commands, files
-from boxoffice.schema import read_table
+from boxoffice.schema import read_table, read_tables
 from boxoffice.sources.text_files import read_text_lines
 from tests.conftest import data_root
 from tests.sequential import (
@@ -130,3 +131,13 @@ def test_command_log_changes_equal_one_by_one_application(spark):
             if sides[0][k] != sides[1][k]:
                 expected.add((name, k, "changed" if sides[0][k] and sides[1][k] else "removed" if sides[0][k] else "added"))
     assert {tuple(r) for r in commands.command_log_changes(spark, d).collect()} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_refreshed_attendance_equals_a_recount(spark, folder):
+    d = os.path.join(data_root(), folder)
+    found = changes.refresh_attendance_counts(spark, d).collect()
+    final, _ = changes._apply_feeds(spark, d)
+    for column, tables in (("tickets_before", read_tables(spark, d)), ("tickets_after", final)):
+        recount = {(r.elocation, r.edate): r.tickets_issued for r in reports.attendance_by_location_date(tables).collect()}
+        assert {(r.elocation, r.edate): r[column] for r in found if r[column] is not None} == recount
