@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 CACHED_STRETCHES = 700_000
 STRETCH = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 WORD = re.compile(r"[^ \t-\r]+")
-PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,:;!?]?)")
+PLAIN_WORD = re.compile(r"([^\W\d_]+)([.,:;!?]?)")
 
 
 class BytePairs(dict):
@@ -99,12 +99,12 @@ class BytePairs(dict):
         return [i for i in ids if i >= 0]
 
     def __missing__(self, stretch: str) -> bytes:
-        if self.plain and (word := PLAIN_WORD.fullmatch(stretch)):
-            letters, stop = self.plain(word[1]), word[2]
-            if stop or letters != stretch:
-                found = self[letters] + (self[stop] if stop else b"")
-            else:
-                found = array("i", self.merge(letters)).tobytes()
+        word = PLAIN_WORD.fullmatch(stretch) if self.plain else None
+        if word and word[2]:
+            found = self[word[1]] + self[word[2]]
+        elif word and stretch.isascii():
+            plain = self.plain(stretch)
+            found = array("i", self.merge(stretch)).tobytes() if plain == stretch else self[plain]
         else:
             found = self.split_and_merge(stretch)
         if len(self) < CACHED_STRETCHES:  # frequent ones turn up early
