@@ -6,8 +6,12 @@ page is judged by what is left of it without such lines.  Lines are normalised
 together with their host.  A line is removed if it stands in more than
 `max_documents` different documents of its host.
 
-Different is the point: copies of one good document must not condemn each
-other, so exact copies count once, and so do near copies.  Boilerplate comes with
+Different is the point: exact copies of one good document must not condemn each
+other, so they count once.  `judge_documents` counts all others, near copies
+included.
+
+`keep_good_documents` is for corpora that still hold near copies, of which one is
+to stay, so it counts near copies once as well.  Boilerplate comes with
 text of the page's own, whereas a near copy is no longer than what it shares.  So
 documents that consist mostly of lines in more than `max_documents` documents are
 put together by the smallest hash of these lines.  Those that exceed the lines
@@ -33,7 +37,7 @@ from boxoffice.session import cut_lineage
 MIN_WORDS = 50
 MAX_DOCUMENTS = 20
 MIN_KEPT_SHARE = 0.3
-MIN_OWN_SHARE = 0.1
+MIN_OWN_SHARE = 0.05
 WINDOW = 3
 
 
@@ -115,7 +119,9 @@ def one_for_near_copies(profile: DataFrame) -> DataFrame:
     return documents.join(small(cut_lineage(common)), "kin", "left").select(F.explode("lines.line").alias("line"), counted).distinct()
 
 
-def documents_with_frequent_lines(stats: DataFrame, max_documents: int, min_kept_share: float) -> DataFrame:
+def documents_with_frequent_lines(
+    stats: DataFrame, max_documents: int, min_kept_share: float, near_copies_once: bool
+) -> DataFrame:
     """`_doc`, its `frequent` lines, and whether it is `depleted`: keeps under `min_kept_share` of its characters without them."""
     distinct = stats.where(F.size("_lines") > 0).groupBy("_doc").agg(F.any_value("_lines").alias("_lines"))
     lines = distinct.select("_doc", F.explode("_lines").alias("x")).groupBy("_doc", "x.line")
@@ -132,6 +138,9 @@ def documents_with_frequent_lines(stats: DataFrame, max_documents: int, min_kept
         )
         .where("in_shared > 0")
     )
+    if not near_copies_once:
+        depleted = 1 - F.col("in_shared") / F.col("all") < min_kept_share
+        return profile.select("_doc", F.col("lines.line").alias("frequent"), depleted.alias("depleted"))
     profile = cut_lineage(profile)
     counts = one_for_near_copies(profile).groupBy("line").count()
     frequent = cut_lineage(counts.where(F.col("count") > max_documents).select("line"))
@@ -152,7 +161,7 @@ def judge_documents(
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     others = [c for c in docs.columns if c not in (text, *names, "depleted", "kept", "_doc", "_lines")]
     stats = cut_lineage(document_statistics(docs, text, host).select(*others, *names, "_doc", "_lines"))
-    found = documents_with_frequent_lines(stats, max_documents, min_kept_share)
+    found = documents_with_frequent_lines(stats, max_documents, min_kept_share, near_copies_once=False)
     depleted = cut_lineage(found.where("depleted").select("_doc", "depleted"))
     return (
         stats.drop("_lines")
@@ -166,7 +175,7 @@ def judge_documents(
 def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source", length: str | None = None) -> DataFrame:
     """The rows of `docs` that pass every rule, their text without frequent lines; `length` names a column that holds its length."""
     stats = cut_lineage(document_statistics(docs.select(text, host), text, host).select("_doc", "base_failed", "_lines"))
-    found = documents_with_frequent_lines(stats, MAX_DOCUMENTS, MIN_KEPT_SHARE)
+    found = documents_with_frequent_lines(stats, MAX_DOCUMENTS, MIN_KEPT_SHARE, near_copies_once=True)
     failed = stats.where("base_failed").select("_doc", F.lit(None).cast("array<long>").alias("frequent"), F.lit(True).alias("depleted"))
     changes = found.unionByName(failed).groupBy("_doc")
     changes = cut_lineage(changes.agg(F.max("depleted").alias("rejected"), F.first("frequent", ignorenulls=True).alias("frequent")))

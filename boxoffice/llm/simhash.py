@@ -179,26 +179,38 @@ def fingerprint_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """`doc_id`, `code` (the fingerprint as a signed long) and `component_id`, the smallest doc_id of its group."""
+    """`doc_id`, `code` (the fingerprint as a signed long), `component_id`, the smallest doc_id of its group, and `hub`, a code that names the group."""
     hand_over_few_texts(docs)
     coded = cut_lineage(docs.select("doc_id", text_fingerprint(F.col(text), shingle_words).alias("code")))
-    classes = coded.groupBy("code").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
-    classes = cut_lineage(classes.where("id is not null"))
-    linked = connected_components(fingerprint_links(classes, max_bits))
+    classes = coded.groupBy("code").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    classes = cut_lineage(classes.where("least is not null"))
+    # Codes are linked, not ids: texts that share an id need not be alike.
+    linked = connected_components(fingerprint_links(classes.select(F.col("code").alias("id"), "code"), max_bits))
+    hubs = linked.select("component").distinct().select(F.col("component").alias("code"), F.col("component").alias("hub"))
+    members = linked.select(F.col("node").alias("code"), F.col("component").alias("hub")).unionByName(hubs)
+    members = cut_lineage(classes.join(members, "code", "left").where("n > 1 or hub is not null"))
+    least = members.where("hub is not null").groupBy("hub").agg(F.min("least").alias("component_id"))
     # Only classes of several documents, or linked to another class, differ from their own single row.
-    shared = classes.join(linked, classes["id"] == linked["node"], "left").where("n > 1 or component is not null")
-    shared = cut_lineage(shared.select("code", F.coalesce("component", "id").alias("component_id")))
+    shared = members.join(least, "hub", "left").select("code", "hub", F.coalesce("component_id", "least").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return coded.join(small(shared), "code", "left").select("doc_id", "code", component.alias("component_id"))
+    joined = coded.join(small(cut_lineage(shared)), "code", "left")
+    return joined.select("doc_id", "code", component.alias("component_id"), F.coalesce("hub", "code").alias("hub"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` without those that a smaller doc_id of their group stands for; null ids stay."""
-    found = cut_lineage(near_duplicates(docs))
-    dropped = cut_lineage(found.where("doc_id != component_id").select("doc_id").distinct())
-    kept = docs.join(small(dropped), "doc_id", "left_anti").select(*docs.columns)
-    repeated = cut_lineage(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    """The row with the smallest doc_id of each group; rows with a null id stay.
+
+    Different texts may share an id.  Each then counts in the group of its own text,
+    so one goes only where its group keeps another row.
+    """
+    found = cut_lineage(near_duplicates(docs).where("doc_id is not null"))
+    repeated = cut_lineage(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    dropped = found.where("doc_id != component_id").select("doc_id")
+    once = docs.join(small(cut_lineage(dropped.unionByName(repeated).distinct())), "doc_id", "left_anti").select(*docs.columns)
     if not repeated.limit(1).count():
-        return kept
-    once = kept.join(small(repeated), "doc_id", "left_anti").select(*docs.columns)
-    return once.unionByName(kept.join(small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        return once
+    kept = found.where("doc_id = component_id").groupBy("hub", "doc_id").agg(F.min("code").alias("_code"))
+    kept = cut_lineage(kept.join(repeated, "doc_id", "left_semi").select("doc_id", "_code"))
+    several = docs.join(small(repeated), "doc_id", "left_semi").withColumn("_code", text_fingerprint(F.col("text")))
+    several = several.join(small(kept), ["doc_id", "_code"], "left_semi").dropDuplicates(["doc_id", "_code"])
+    return once.unionByName(several.select(*docs.columns))

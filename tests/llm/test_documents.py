@@ -46,6 +46,33 @@ def test_boilerplate_pages_go_and_copies_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in articles + copies + near}
 
 
+def judged_by_hand(pages, max_documents=20, least=0.3):
+    """Lines of different documents counted by host, and what they leave of each page."""
+    holders = defaultdict(set)
+    for _, text, host in pages:
+        for line in text.split("\n"):
+            holders[host, line].add(text)
+    kept = {}
+    for i, text, host in pages:
+        lines = text.split("\n")
+        own = sum(len(x) for x in lines if len(holders[host, x]) <= max_documents)
+        kept[i] = len(text.split()) >= 50 and own / sum(map(len, lines)) >= least
+    return kept
+
+
+def test_verdicts_equal_a_plain_count(spark):
+    menu = [prose(900 + i, 16) for i in range(6)]
+    thin = [(i, "\n".join(menu) + "\n" + prose(i, 6), "host") for i in range(200)]  # 94% menu, and no other pages
+    mixed = [(1000 + i, "\n".join(menu[: i % 7] + [prose(2000 + i, 10 + i % 60)]), "b") for i in range(120)]
+    copies = [(2000 + i, prose(5000, 80), "b") for i in range(60)]
+    few = [(3000 + i, "\n".join(menu) + "\n" + prose(i, 6), None if i % 2 else "c") for i in range(40)]
+    pages = thin + mixed + copies + few
+    found = line_rules.judge_documents(documents(spark, pages).withColumn("line", F.lit("mine"))).collect()
+    expected = judged_by_hand(pages)
+    assert {r.doc_id: r.kept for r in found} == expected
+    assert not any(expected[i] for i, _, _ in thin) and all(expected[i] for i, _, _ in copies + few)
+
+
 def test_thin_pages_go_without_help_of_others(spark):
     menu = "\n".join(prose(900 + i, 12) for i in range(5))
     pages = [(i, menu + "\n" + prose(i, 15), "host") for i in range(60)]
@@ -129,6 +156,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(documents(spark, rows)).collect()) == [3, 4, 7]
 
 
+def test_texts_that_share_an_id_stay(spark):
+    texts = {(1, "a"): prose(1, 90), (5, "b"): prose(2, 90), (5, "c"): prose(3, 90), (5, "d"): prose(4, 90)}
+    rows = [(i, t, name) for (i, name), t in texts.items()]
+    rows += [(9, texts[5, "b"], "copy"), (5, texts[1, "a"], "copy"), (5, texts[5, "c"], "c"), (None, texts[1, "a"], "no id")]
+    kept = simhash.drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.source) for r in kept) == [(0, "no id"), (1, "a"), (5, "b"), (5, "c"), (5, "d")]
+
+
 def test_packing_respects_every_limit():
     rng = np.random.default_rng(0)
     needs = np.column_stack([rng.integers(1, 60, 500), np.ones(500, int), rng.integers(0, 30, 500)])
