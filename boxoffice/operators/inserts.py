@@ -33,7 +33,7 @@ from boxoffice.sources.commands import requests_of
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 
-def _first_new_key(checked: DataFrame, stored_keys: DataFrame, key: str, order: list[str]) -> DataFrame:
+def first_new_key(checked: DataFrame, stored_keys: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Adds `dup`: true for rows (with NULL `reason`) whose key is stored or taken by an earlier such row."""
     order_struct = F.struct(*order)
     # Conditional minimum over all rows, filtered after the aggregate, so the
@@ -69,7 +69,7 @@ def insert_spectators_from_commands(t: Tables, command_lines: DataFrame) -> tupl
         (too_long("sname", TEXT_LEN) | too_long("semail", TEXT_LEN), "value_too_long"),
     )
     checked = reqs.withColumn("reason", reason)
-    decided = _first_new_key(checked, t.spectator.select("sno"), "sno", ["seq"])
+    decided = first_new_key(checked, t.spectator.select("sno"), "sno", ["seq"])
     final_reason = F.when(F.col("dup"), F.lit("spectator_pkey")).otherwise(F.col("reason"))
     outcomes = decided.select(
         "seq",
@@ -123,7 +123,7 @@ def insert_events_from_commands(t: Tables, command_lines: DataFrame) -> tuple[Ta
         (breaks_etime("etime"), "check_etime"),
     )
     checked = reqs.withColumn("reason", reason)
-    decided = _first_new_key(checked, t.event.select("ecode"), "ecode", ["seq"])
+    decided = first_new_key(checked, t.event.select("ecode"), "ecode", ["seq"])
     final_reason = F.when(F.col("dup"), F.lit("pk_event_ecode")).otherwise(F.col("reason"))
     status = (
         F.when(final_reason.isNull(), F.lit("applied"))

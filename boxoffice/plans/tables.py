@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.operators import generate, ingest, inserts
+from boxoffice.operators import generate, ingest, inserts, quarantine
 from boxoffice.plans.outputs import write_and_read, write_frames
 from boxoffice.schema import STORED, read_feed, read_tables
 from boxoffice.session import new_run_dir
@@ -33,6 +33,15 @@ def clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_counts(spark, paths)
 
 
+def enforce_table_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four tables without the rows that break a rule, and those rows to a quarantine; list what was moved."""
+    kept, moved = quarantine.enforce_table_rules(read_tables(spark, data_dir))
+    run_dir = new_run_dir(spark, "enforce_table_rules")
+    write_frames(spark, "enforce_table_rules", dict(kept.items()), run_dir)
+    paths = write_frames(spark, "enforce_table_rules", moved, f"{run_dir}/quarantine")
+    return quarantine.list_moved({name: spark.read.parquet(path) for name, path in paths.items()})
+
+
 def snapshot_ticketing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the four tables, read with their declared schemas, into a new versioned folder."""
     paths = write_frames(spark, "snapshot_ticketing_tables", dict(read_tables(spark, data_dir).items()))
