@@ -1,11 +1,12 @@
 """Licences of files: notices compared with templates, and licence files that hold for all that lies below them.
 
-Each line of a file, and its whole text, is compared with short licence notices by
-the cosine of their TF-IDF vectors.  How many files hold a template's word is
-counted over all files; a word that no template has weighs as much as one that a
-single file holds.
+Each line and each sentence of a file is compared with licence notices by the cosine
+of their TF-IDF vectors, so a notice may run over several lines or stand in a
+paragraph.  Licence files are compared as a whole, too, with the texts of short
+licences.  How many files hold a word is counted over all files.  An SPDX line names
+its licence, so that is taken as it stands.
 
-Only few lines can match at all.  A template's words are split into anchors and a
+Only few lines can match at all.  A notice's words are split into anchors and a
 rest too light to reach `LEAST_COSINE` alone, so a line without any anchor is
 passed over without loss, and only the others are taken apart into words.
 
@@ -30,16 +31,65 @@ from boxoffice.llm.common import small
 from boxoffice.session import cut_lineage
 
 LEAST_COSINE = 0.6
+_GNU = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
 #: Notices by SPDX licence identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD 3-Clause license.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License (CC BY 4.0).",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004"),
+    "BSD-2-Clause": ("Use of this source code is governed by a BSD 2-Clause license.",),
+    "BSD-3-Clause": ("Use of this source code is governed by a BSD 3-Clause license.",),
+    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License (CC BY 4.0).",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "ISC": ("Released under the ISC License.",),
+    "MIT": ("Released under the MIT License.",),
+    "MPL-2.0": ("This file is subject to the terms of the Mozilla Public License, version 2.0.",),
+} | {
+    name: (
+        f"This work is licensed under the GNU {title}, version {version}.",
+        f"you can redistribute it and/or modify it under the terms of the GNU {title} as published by the "
+        f"Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+    )
+    for name, (title, version) in _GNU.items()
+}
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE."""
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
+the Software is furnished to do so, subject to the following conditions:"""
+_MIT_REST = """The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""
+#: Texts of licence files, in full and their first part alone.
+FILE_TEXTS = {
+    "BSD-2-Clause": (f"{_BSD} {_BSD_DISCLAIMER}", _BSD),
+    "BSD-3-Clause": (f"{_BSD} {_BSD_NAMES} {_BSD_DISCLAIMER}", f"{_BSD} {_BSD_NAMES}"),
+    "ISC": (_ISC_GRANT,),
+    "MIT": (f"{_MIT_GRANT} {_MIT_REST}", _MIT_GRANT),
 }
+_SPDX = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]+)"
+_LINE_START = r"\s*\n[\s#*/;!-]*"
+_SENTENCE_END = r"(?<=[.:;!?])\s+"
 _BETWEEN_TERMS = "[^a-z0-9]+"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
 
@@ -64,45 +114,54 @@ def anchors(weights: dict[str, float], least: float) -> set[str]:
     return chosen
 
 
-def own_licenses(files: DataFrame, templates: dict[str, str], least: float = LEAST_COSINE) -> DataFrame:
-    """`_file`, `license` and `score` for the distinct texts of `files` that hold a notice."""
+def own_licenses(files: DataFrame, templates: dict[str, tuple[str, ...]], least: float = LEAST_COSINE) -> DataFrame:
+    """`_file`, `license` and `score` for the distinct texts of `files` (`text`, `whole`) that hold a notice.
+
+    Where `whole` is true, the text as a whole is compared with `FILE_TEXTS`.
+    """
     spark = files.sparkSession
-    counted = {name: template_terms(text) for name, text in templates.items()}
-    vocabulary = sorted(set().union(*counted.values()))
-    known = F.array_intersect(terms(F.col("text")), F.array(*map(F.lit, vocabulary)))
-    holding = files.select(F.explode(F.concat(known, F.array(F.lit("")))).alias("term")).groupBy("term").count()
-    files_with = dict(holding.collect())  # a row for each word of the templates
-    rarest = log(1 + files_with.get("", 0)) + 1
-    idf = {t: log((1 + files_with.get("", 0)) / (1 + files_with.get(t, 0))) + 1 for t in vocabulary}
+    passages = [(name, False, text) for name, texts in templates.items() for text in texts]
+    passages += [(name, True, text) for name, texts in FILE_TEXTS.items() for text in texts]
+    counted = [template_terms(text) for _, _, text in passages]
+    vocabulary = sorted(set().union(*counted))
+    held = F.concat(F.array_distinct(terms(F.col("text"))), F.array(F.lit("")))
+    frequencies = cut_lineage(files.select(F.explode(held).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("files")))
+    files_with = dict(frequencies.where(F.col("term").isin(["", *vocabulary])).collect())  # a row for each word of the templates
+    n = files_with.get("", 0)
+    idf = {t: log((1 + n) / (1 + files_with.get(t, 0))) + 1 for t in vocabulary}
     weights, anchored = [], set()
-    for name, counts in counted.items():
-        vector = {t: n * idf[t] for t, n in counts.items()}
+    for number, ((name, whole, _), counts) in enumerate(zip(passages, counted, strict=True)):
+        vector = {t: k * idf[t] for t, k in counts.items()}
         length = sqrt(sum(w * w for w in vector.values()))
-        weights += [(t, name, w / length) for t, w in vector.items()]
-        anchored |= anchors(vector, least)
+        weights += [(t, number, name, whole, w / length) for t, w in vector.items()]
+        if not whole:
+            anchored |= anchors(vector, least)
     anchor = r"(?i)(?<![a-z0-9])(" + "|".join(sorted(anchored)) + ")(?![a-z0-9])"
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(anchor))
+    sentences = F.split(F.regexp_replace("text", _LINE_START, " "), _SENTENCE_END)
+    notices = F.filter(F.array_distinct(F.concat(F.split("text", "\n"), sentences)), lambda x: x.rlike(anchor))
+    candidates = F.transform(F.when(F.col("text").rlike(anchor), notices).otherwise(F.array()), lambda x: F.struct(x.alias("text"), F.lit(False).alias("whole")))
+    all_of_it = F.when(F.col("whole"), F.array(F.struct("text", F.lit(True).alias("whole")))).otherwise(F.array())
     units = (
-        files.where(F.col("text").rlike(anchor))
-        .select(F.xxhash64("text").alias("_file"), F.explode(F.array_distinct(F.concat(F.array("text"), lines))).alias("unit"))
-        .select("_file", F.xxhash64("unit").alias("unit"), terms(F.col("unit")).alias("terms"))
-        .dropDuplicates(["_file", "unit"])
-    )
-    idfs = F.broadcast(spark.createDataFrame(list(idf.items()), "term string, idf double"))
-    weighted = (
-        units.select("_file", "unit", F.explode("terms").alias("term"))
-        .groupBy("_file", "unit", "term")
-        .count()
-        .join(idfs, "term", "left")
-        .withColumn("weight", F.col("count") * F.coalesce("idf", F.lit(rarest)))
+        files.where(F.col("text").isNotNull())
+        .select(F.xxhash64("text").alias("_file"), F.explode(F.concat(candidates, all_of_it)).alias("unit"))
+        .select("_file", "unit.whole", F.xxhash64("unit.text").alias("unit"), terms(F.col("unit.text")).alias("terms"))
+        .dropDuplicates(["_file", "unit", "whole"])
     )
-    by_template = F.broadcast(spark.createDataFrame(weights, "term string, license string, template double"))
-    lengths = weighted.groupBy("_file", "unit").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    shared = weighted.join(by_template, "term").groupBy("_file", "unit", "license")
-    scored = shared.agg(F.sum(F.col("weight") * F.col("template")).alias("dot")).join(lengths, ["_file", "unit"])
-    best = F.min(F.struct((-F.col("dot") / F.col("length")).alias("cosine"), "license")).alias("best")
-    found = scored.where(F.col("dot") / F.col("length") >= least).groupBy("_file").agg(best)
-    return found.select("_file", "best.license", (-F.col("best.cosine")).alias("score"))
+    key = ["_file", "unit", "whole"]
+    words = cut_lineage(units.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").count())
+    known = cut_lineage(frequencies.join(words.select("term").distinct(), "term", "left_semi"))
+    weight = F.col("count") * (F.log((1 + F.lit(n)) / (1 + F.col("files"))) + 1)
+    weighted = words.join(small(known), "term").select(*key, "term", weight.alias("weight"))
+    by_template = F.broadcast(spark.createDataFrame(weights, "term string, number int, license string, whole boolean, template double"))
+    lengths = weighted.groupBy(*key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    shared = weighted.join(by_template, ["term", "whole"]).groupBy(*key, "number", "license")
+    scored = shared.agg(F.sum(F.col("weight") * F.col("template")).alias("dot")).join(lengths, key)
+    scored = scored.select("_file", "license", (F.col("dot") / F.col("length")).alias("score")).where(F.col("score") >= least)
+    declared = F.regexp_replace(F.regexp_extract("text", _SPDX, 1), "-(only|or-later)$", "").alias("license")
+    declared = files.where(F.col("text").contains("SPDX-License-Identifier:")).select(F.xxhash64("text").alias("_file"), declared, F.lit(2.0).alias("score"))
+    best = F.min(F.struct((-F.col("score")).alias("cosine"), "license")).alias("best")
+    found = scored.unionByName(declared.where("license != ''")).groupBy("_file").agg(best)
+    return found.select("_file", "best.license", F.least(F.lit(1.0), -F.col("best.cosine")).alias("score"))
 
 
 def folder(path: Column) -> Column:
@@ -120,9 +179,10 @@ def nearest_licenses(folders: DataFrame, licensed: DataFrame) -> DataFrame:
     return nearest.select("folder", F.col("x.license").alias("inherited"), F.col("x.above").alias("inherited_from"))
 
 
-def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, least: float = LEAST_COSINE) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: dict[str, tuple[str, ...]] | None = None, least: float = LEAST_COSINE) -> DataFrame:
     """The columns of `files` without `text`, with `license`, `score` (null if inherited) and `inherited_from`."""
-    own = cut_lineage(own_licenses(files.select("text"), templates or TEMPLATES, least))
+    is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    own = cut_lineage(own_licenses(files.select("text", is_license.alias("whole")), templates or TEMPLATES, least))
     others = [c for c in files.columns if c not in ("text", "license", "score", "inherited_from")]
     # Whole rows travel in one column, so that none of theirs is mistaken for a result.
     scored = files.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("_file"), folder(F.col("path")).alias("folder"))

@@ -220,3 +220,26 @@ def test_licenses_by_notice_and_by_folder(spark):
     found = {r.path: r.license for r in license_scan.scan_licenses(files).collect()}
     expected = ["MIT", "Apache-2.0", "MIT", "GPL-3.0", "GPL-3.0", None, None]
     assert found == dict(zip([r.path for r in files.collect()], expected, strict=True))
+
+
+def test_usual_wordings_of_licenses(spark):
+    mit, bsd2, bsd3 = (license_scan.FILE_TEXTS[name][0] for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    gnu = "it under the terms of the GNU {} as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    texts = [
+        # Made-up files around the licences' own wording.
+        ("1/LICENSE", "Copyright (c) 2024 Jane Roe\n\n" + mit[:460], "MIT"),
+        ("2/LICENSE", "Copyright 2024 Acme Inc.\n\n" + mit, "MIT"),
+        ("3/COPYING", "Copyright (c) 2021, Jane Roe\n" + bsd2, "BSD-2-Clause"),
+        ("4/LICENSE.md", "Copyright (c) 2021, Jane Roe\n" + bsd3, "BSD-3-Clause"),
+        ("5/a.py", "# GNU General Public License, version 2\nimport os", "GPL-2.0"),
+        ("6/a.py", "// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        ("7/a.py", "# SPDX-License-Identifier: Zlib", "Zlib"),
+        ("8/a.py", "# Licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("9/a.py", "# This program is free software: you can redistribute it and/or modify\n# " + gnu.format("General Public License"), "GPL-3.0"),
+        ("10/a.py", "# This program is free software: you can redistribute it and/or modify\n# " + gnu.format("Affero General Public License"), "AGPL-3.0"),
+        ("11/a.py", "Copyright 2024 Acme Inc. Licensed under the Apache License, Version 2.0. See the notes of the authors.", "Apache-2.0"),
+        ("12/a.py", "The license of a driver is granted by the public office.", None),
+    ]
+    plain = [(f"p/{i}", "Copyright of the notes and the code by authors in 2024. " + prose(i, 20), None) for i in range(40)]
+    files = spark.createDataFrame([(p, t) for p, t, _ in texts + plain], "path string, text string")
+    assert {r.path: r.license for r in license_scan.scan_licenses(files).collect()} == {p: name for p, _, name in texts + plain}
