@@ -370,8 +370,11 @@ def ingest_event_lines_one_by_one(events, lines):
     return out
 
 
-def apply_log_one_by_one(events, spectators, tickets, cancels, lines, as_of):
-    """The whole command log applied line by line; returns (tables, outcomes, reports)."""
+def apply_log_one_by_one(events, spectators, tickets, cancels, lines, as_of, history=None):
+    """The whole command log applied line by line; returns (tables, outcomes, reports).
+
+    A list given as `history` gets (tno, ecode, sno, issued_seq, removed_seq, removed_op, born_cancelled) for every ticket.
+    """
     import datetime as dt
 
     arity = {"A": 3, "B": 6, "C": 1, "D": 1, "E": 2, "F": 0, "G": 0, "H": 1, "I": 1, "J": 1, "K": 1, "L": 0, "X": 0}
@@ -388,6 +391,12 @@ def apply_log_one_by_one(events, spectators, tickets, cancels, lines, as_of):
                 counts[t["ecode"]] = counts.get(t["ecode"], 0) + 1
         return counts
 
+    born = dict.fromkeys(tk, (None, None))
+
+    def note(gone, seq=None, op=None):
+        if history is not None:
+            history.extend((t["tno"], t["ecode"], t["sno"], born[t["tno"]][0], seq, op, born[t["tno"]][1]) for t in gone)
+
     for row in sorted(lines, key=lambda r: r["seq"]):
         seq, line = row["seq"], row["line"]
         op = line[0] if line else None
@@ -438,6 +447,7 @@ def apply_log_one_by_one(events, spectators, tickets, cancels, lines, as_of):
                 status = "refused"
             else:
                 del sp[sno]
+                note([t for t in tk.values() if t["sno"] == sno], seq, "C")
                 tk = {k: t for k, t in tk.items() if t["sno"] != sno}
         elif op == "D":
             code = f[0]
@@ -448,6 +458,7 @@ def apply_log_one_by_one(events, spectators, tickets, cancels, lines, as_of):
                 if not any(c["ecode"] == code for c in cn):
                     cn += [{"tno": t["tno"], "ecode": code, "sno": 1, "cdate": as_of, "cuser": "admin"} for t in mine]
                 del ev[code]
+                note(mine, seq, "D")
                 tk = {k: t for k, t in tk.items() if t["ecode"] != code}
         elif op == "E":
             sno = parse_int(f[1])
@@ -467,6 +478,7 @@ def apply_log_one_by_one(events, spectators, tickets, cancels, lines, as_of):
                 else:
                     tno = max(tk, default=0) + 1
                     tk[tno] = {"tno": tno, "ecode": code, "sno": sno}
+                    born[tno] = (seq, any(c["tno"] == tno for c in cn))
         elif op == "F":
             groups = {}
             for t in tk.values():
@@ -500,8 +512,10 @@ def apply_log_one_by_one(events, spectators, tickets, cancels, lines, as_of):
         elif op == "K":
             reports["K"] += [(seq, c["tno"], c["ecode"], c["sno"], c["cdate"], c["cuser"]) for c in cn if c["ecode"] == f[0]]
         elif op == "L":
+            note(tk.values(), seq, "L")
             ev, sp, tk, cn = {}, {}, {}, []
         elif op == "X":
             status = "noop"
         outcomes[seq] = (op, status, reason)
+    note(tk.values())
     return (ev, sp, tk, cn), outcomes, reports
