@@ -70,6 +70,34 @@ def test_large_group_does_not_hide_missed_small_ones(spark):
     assert vector_groups.recall(members.where("id < 300"), 0.98) == 1
 
 
+def test_large_tight_group_is_counted_without_comparing_all(spark):
+    rng = np.random.default_rng(8)
+    tight = np.eye(16)[0] + 0.01 * rng.standard_normal((900, 16))
+    aside = np.eye(16)[0] + 0.05 * rng.standard_normal((60, 16))
+    vectors = np.vstack([tight, aside])
+    rows = [(i, v.tolist(), 1 + i % 3, 0) for i, v in enumerate(vectors)]
+    members = spark.createDataFrame(rows, "id long, vector array<double>, copies long, component long")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    expected = dict(enumerate((linked @ (1 + np.arange(960) % 3)).tolist()))
+    assert {r.id: r.links for r in vector_groups.count_links(members, 0.98, block_rows=100).collect()} == expected
+    split = vector_groups.split_cores(members.where("id < 900"), 0.98, 100)
+    assert split.where("core").count() == 900
+
+
+def test_full_lists_go_on_outside_their_group(spark):
+    """Ten groups in a row, each linked with the next by its outermost vectors alone."""
+    rng = np.random.default_rng(9)
+    angles = np.concatenate([0.25 * k + np.append(0.001 * rng.standard_normal(40), 0.08) for k in range(10)])
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = vector_groups.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    linked = vectors @ vectors.T >= 0.98
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate((linked.sum(axis=1) - 1).tolist()))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 @pytest.fixture(scope="module")
 def irregular(spark):
     """Nulls in every column, repeated rows, an empty and a long text, and extra columns named like results."""
