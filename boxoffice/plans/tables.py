@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxoffice.operators import generate, ingest, inserts, quarantine
+from boxoffice.plans.lookup_tables import write_lookup_tables
 from boxoffice.plans.outputs import write_and_read, write_frames
 from boxoffice.schema import STORED, read_feed, read_tables
 from boxoffice.session import new_run_dir
@@ -48,6 +49,12 @@ def snapshot_ticketing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_counts(spark, paths)
 
 
+def store_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the four tables into a new folder, sorted and with Bloom filters, so that lookups of one key read little; report row counts."""
+    paths = write_lookup_tables(read_tables(spark, data_dir), new_run_dir(spark, "store_lookup_tables"))
+    return _row_counts(spark, paths)
+
+
 def generate_sample_data(spark: SparkSession, data_dir: str, n_events: int = 100, n_spectators: int = 100) -> DataFrame:
     """Build the numbered load-test set and add it to the stored tables in a new folder.
 
