@@ -1,9 +1,12 @@
 """Joins that spread busy keys: the same rows as a plain join, and no copies for other keys."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from boxoffice.operators import joins
+from boxoffice.operators import joins, lookups
+from boxoffice.schema import CANCEL, COMMAND_LINES, empty_tables
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +31,21 @@ def test_only_busy_keys_are_copied(sides):
     busy = joins.busy_keys(big, ["key"], rows_per_task=50)
     copies = {r["key"]: r["count"] for r in joins.copied(small, busy, ["key"]).groupBy("key").count().collect()}
     assert copies == {k: 2 for k in range(2, 60, 2)} | {0: 2 * 14, None: 1}
+
+
+def test_lookups_of_a_busy_event_are_spread(spark):
+    # Made-up cancellations of one event, and three lines that ask for all of them.
+    day = dt.datetime(2024, 6, 1)
+    cancel = spark.createDataFrame([(i, "Q100", i, day, "admin") for i in range(10_000)], CANCEL)
+    lines = spark.createDataFrame([(i, "made_up.txt", "K#Q100", day) for i in range(3)], COMMAND_LINES)
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        found = lookups.answer_cancel_lookups(empty_tables(spark).replace(cancel=cancel), lines)
+        shares = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(shares) == 30_000 and len(shares) > 1
