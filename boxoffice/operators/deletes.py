@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.functions.columns import field, parse_long
-from boxoffice.operators.joins import spread_join
+from boxoffice.operators.joins import join_in_parts, spread_join
 from boxoffice.schema import Tables
+from boxoffice.session import cut_lineage
 from boxoffice.sources.commands import requests_of
 
 DEFAULT_AS_OF = dt.datetime(2024, 6, 15)
@@ -61,19 +62,21 @@ def delete_spectators(t: Tables, requests: DataFrame, guard: str = "valid") -> t
     """
     if guard not in ("valid", "any"):
         raise ValueError("guard must be 'valid' or 'any'")
-    req = _mark_first(requests, "sno")
+    rows = t.ticket.count()
+    req = cut_lineage(_mark_first(requests, "sno"))
     keys = req.where(F.col("sno").isNotNull()).select("sno").distinct()
-    held = t.ticket.where(F.col("sno").isNotNull()).join(keys, "sno", "left_semi")
-    guarded = held if guard == "any" else held.join(t.cancel.select("tno").distinct(), "tno", "left_anti")
-    flagged = (
-        req.join(_flag(t.spectator.join(keys, "sno", "left_semi"), "sno", "exists"), "sno", "left")
-        .join(_flag(guarded, "sno", "guarded"), "sno", "left")
-        .join(_counts_for(held, "sno", keys, "n_held"), "sno", "left")
-    )
+    held = join_in_parts(t.ticket.where(F.col("sno").isNotNull()), keys, ["sno"], "left_semi", rows)
+    guards = F.lit(True)
+    if guard == "valid":
+        logged = t.cancel.select("tno").distinct().withColumn("logged", F.lit(True))
+        held = join_in_parts(held, logged, ["tno"], "left", rows)
+        guards = F.col("logged").isNull()
+    per_holder = held.groupBy("sno").agg(F.count(F.lit(1)).alias("n_held"), F.bool_or(guards).alias("guarded"))
+    flagged = req.join(_flag(t.spectator.join(keys, "sno", "left_semi"), "sno", "exists"), "sno", "left").join(per_holder, "sno", "left")
     status = (
         F.when(F.col("sno").isNull(), F.lit("rejected"))
         .when(F.col("exists").isNull(), F.lit("noop"))
-        .when(F.col("guarded").isNotNull(), F.lit("refused"))
+        .when(F.col("guarded"), F.lit("refused"))
         .when(F.col("is_first"), F.lit("applied"))
         .otherwise(F.lit("noop"))
     )
@@ -92,10 +95,14 @@ def delete_spectators(t: Tables, requests: DataFrame, guard: str = "valid") -> t
             "n_tickets_deleted"
         ),
     )
+    # The outcomes are settled once; both tables are written from them.
+    outcomes = cut_lineage(outcomes)
     deleted = outcomes.where(F.col("status") == "applied").select("sno")
+    has_holder = F.col("sno").isNotNull()
+    kept = join_in_parts(t.ticket.where(has_holder), deleted, ["sno"], "left_anti", rows)
     new = t.replace(
-        spectator=t.spectator.join(deleted, "sno", "left_anti"),
-        ticket=t.ticket.join(deleted, "sno", "left_anti"),
+        spectator=join_in_parts(t.spectator, deleted, ["sno"], "left_anti", t.spectator.count()),
+        ticket=kept.select(*t.ticket.columns).unionByName(t.ticket.where(~has_holder)),
     )
     return new, outcomes
 

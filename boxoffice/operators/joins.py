@@ -8,10 +8,14 @@ its rows of the small side are copied.  The salt is a hash of the row, not of it
 so a recomputed task deals its rows out alike.  AQE's skew-join split covers the same case at
 run time; the explicit salt also protects plans where AQE cannot split (for example
 a left join whose small side repeats a busy key).
+
+`join_in_parts` is for keys that are all rare, in tables of any size.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +54,25 @@ def spread_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     busy = busy_keys(big, on, rows_per_task)
     dealt = salted(big, busy, on, F.pmod(F.xxhash64(*big.columns), F.col(_SALTS)).cast("int"))
     return dealt.join(copied(small, busy, on), on=[*on, _SALT], how=how).drop(_SALT)
+
+
+def join_in_parts(big: DataFrame, small: DataFrame, on: list[str], how: str, rows: int) -> DataFrame:
+    """Equi-join for keys with few rows each, where no task takes many more than `ROWS_PER_TASK` of `big`'s at most `rows` rows.
+
+    Spark merges the partitions of a shuffle until there are hardly more than cores, so
+    what a task sorts would grow with the table.  Partitions of a given number stay apart.
+    `how` is `left`, `left_semi` or `left_anti`.
+    """
+    spark = big.sparkSession
+    parts = ceil(rows / ROWS_PER_TASK)
+    if parts <= spark.sparkContext.defaultParallelism:
+        return big.join(small, on, how)
+    # With fewer than the session's usual number, Spark would shuffle both sides again.
+    parts = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = big.repartition(parts, *on)
+    if how == "left":
+        return dealt.join(small.repartition(parts, *on), on, how)
+    # Spark moves semi and anti joins ahead of a repartition, but not these.
+    known = small.select(*on).distinct().withColumn("__known", F.lit(True)).repartition(parts, *on)
+    joined = dealt.join(known, on, "inner" if how == "left_semi" else "left")
+    return (joined if how == "left_semi" else joined.where("__known is null")).select(*big.columns)

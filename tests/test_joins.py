@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from boxoffice.operators import joins, lookups
-from boxoffice.schema import CANCEL, COMMAND_LINES, empty_tables
+from boxoffice.operators import deletes, joins, lookups
+from boxoffice.schema import CANCEL, COMMAND_LINES, EVENT, empty_tables
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +49,39 @@ def test_lookups_of_a_busy_event_are_spread(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert sum(shares) == 30_000 and len(shares) > 1
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_parts_stay_small(sides, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    big, small = sides
+    dealt = joins.join_in_parts(big, small.withColumnRenamed("key", "id"), ["id"], how, 1001)
+    plain = big.join(small.withColumnRenamed("key", "id"), "id", how)
+    assert dealt.columns == plain.columns
+    assert dealt.exceptAll(plain).isEmpty() and plain.exceptAll(dealt).isEmpty()
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 150
+
+
+@pytest.fixture
+def large(spark, monkeypatch):
+    """Made-up tickets 1 to 2,000 of one event, large for parts of 50 rows; every second one is cancelled, every tenth has an unknown holder."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    tno = F.col("id") + 1
+    return empty_tables(spark).replace(
+        event=spark.createDataFrame([("Q100", "a", "b", dt.date(2024, 7, 1), "10:00:00", 5)], EVENT),
+        spectator=spark.range(2000).where("id % 10 != 0").select(tno.alias("sno"), F.lit("n").alias("sname"), F.lit("m").alias("semail")),
+        ticket=spark.range(2000).select(tno.alias("tno"), F.lit("Q100").alias("ecode"), tno.alias("sno")),
+        cancel=spark.range(0, 2000, 2).select(
+            tno.alias("tno"), F.lit("Q100").alias("ecode"), tno.alias("sno"), F.lit(dt.datetime(2024, 6, 1)).cast("timestamp_ntz").alias("cdate"), F.lit("me").alias("cuser")
+        ),
+    )
+
+
+def largest_part(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_spectators_are_deleted_in_small_parts(spark, large):
+    new, out = deletes.delete_spectators(large, spark.range(1, 2001).select(F.col("id").alias("seq"), F.col("id").alias("sno")))
+    assert {r["status"]: r["count"] for r in out.groupBy("status").count().collect()} == {"refused": 1000, "applied": 800, "noop": 200}
+    assert new.ticket.count() == 1200 and largest_part(new.ticket) < 150
