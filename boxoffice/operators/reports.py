@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxoffice.operators.joins import join_in_parts
 from boxoffice.schema import Tables
 
 
@@ -426,8 +427,9 @@ def uncancelled_per_event(t: Tables, match: str = "sno") -> DataFrame:
     """
     if match not in ("sno", "tno"):
         raise ValueError("match must be 'sno' or 'tno'")
-    held = _tickets_of_known_holders(t).where(F.col("ecode").isNotNull())
-    uncancelled = held.join(t.cancel.select(match).distinct(), match, "left_anti")
+    rows = t.ticket.count()
+    held = join_in_parts(t.ticket.where(F.col("ecode").isNotNull()), t.spectator.select("sno"), ["sno"], "left_semi", rows)
+    uncancelled = join_in_parts(held, t.cancel.select(match).distinct(), [match], "left_anti", rows)
     counts = uncancelled.groupBy("ecode").agg(F.count(F.lit(1)).alias("n"))
     return t.event.select("ecode").join(counts, "ecode", "left").select(
         "ecode", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_uncancelled")

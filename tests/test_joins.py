@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from boxoffice.operators import deletes, joins, lookups
+from boxoffice.operators import deletes, joins, lookups, reports
 from boxoffice.schema import CANCEL, COMMAND_LINES, EVENT, empty_tables
 
 
@@ -85,3 +85,10 @@ def test_spectators_are_deleted_in_small_parts(spark, large):
     new, out = deletes.delete_spectators(large, spark.range(1, 2001).select(F.col("id").alias("seq"), F.col("id").alias("sno")))
     assert {r["status"]: r["count"] for r in out.groupBy("status").count().collect()} == {"refused": 1000, "applied": 800, "noop": 200}
     assert new.ticket.count() == 1200 and largest_part(new.ticket) < 150
+
+
+def test_uncancelled_tickets_are_counted_in_small_parts(large):
+    # Numbers 2, 4, ... have no cancellation, and all of their holders are known.
+    counted = reports.uncancelled_per_event(large, "tno")
+    assert counted.first()["n_uncancelled"] == 1000
+    assert "REPARTITION_BY_NUM" in counted._jdf.queryExecution().toString()
