@@ -26,6 +26,7 @@ from boxoffice.functions.columns import (
     parse_ymd,
     too_long,
 )
+from boxoffice.operators.joins import join_in_parts
 from boxoffice.schema import TEXT_LEN, Tables
 from boxoffice.session import cut_lineage
 from boxoffice.sources.commands import requests_of
@@ -171,8 +172,10 @@ def insert_tickets(t: Tables, candidates: DataFrame) -> tuple[Tables, DataFrame]
     )
     has_pair = F.col("ecode").isNotNull() & F.col("sno").isNotNull()
     # Only stored tickets that a candidate could collide with are shuffled further.
-    stored_pairs = t.ticket.select("ecode", "sno").join(cands.select("ecode", "sno"), ["ecode", "sno"], "left_semi").distinct()
-    stored_numbers = t.ticket.select("tno").join(cands.select("tno"), "tno", "left_semi").distinct()
+    rows = t.ticket.count()
+    pairs = t.ticket.select("ecode", "sno").where(has_pair)
+    stored_pairs = join_in_parts(pairs, cands.select("ecode", "sno"), ["ecode", "sno"], "left_semi", rows).distinct()
+    stored_numbers = join_in_parts(t.ticket.select("tno"), cands.select("tno"), ["tno"], "left_semi", rows).distinct()
     flagged = (
         cands.join(stored_numbers.withColumn("tno_stored", F.lit(True)), "tno", "left")
         .join(t.event.select("ecode", F.lit(True).alias("ev")), "ecode", "left")
@@ -238,13 +241,10 @@ def restore_audited_tickets(t: Tables) -> tuple[Tables, DataFrame]:
     ecode, sno, by :func:`insert_tickets`.  Outcomes: (tno, ecode, sno,
     status, reason).
     """
-    cands = (
-        t.cancel.join(t.ticket.select("tno"), "tno", "left_anti")
-        .groupBy("tno", "ecode", "sno")
-        .agg(F.min("cdate").alias("first_cdate"))
-        .select("tno", "ecode", "sno", F.struct("first_cdate", "tno", "ecode", "sno").alias("ord"))
-    )
-    new, outcomes = insert_tickets(t, cands)
+    logged = t.cancel.groupBy("tno", "ecode", "sno").agg(F.min("cdate").alias("first_cdate"))
+    gone = join_in_parts(logged, t.ticket.select("tno"), ["tno"], "left_anti", t.ticket.count())
+    cands = gone.select("tno", "ecode", "sno", F.struct("first_cdate", "tno", "ecode", "sno").alias("ord"))
+    new, outcomes = insert_tickets(t, cut_lineage(cands))
     return new, outcomes.drop("ord")
 
 

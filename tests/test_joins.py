@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from boxoffice.operators import deletes, joins, lookups, reports
+from boxoffice.operators import deletes, inserts, joins, lookups, reports
 from boxoffice.schema import CANCEL, COMMAND_LINES, EVENT, empty_tables
 
 
@@ -92,3 +92,12 @@ def test_uncancelled_tickets_are_counted_in_small_parts(large):
     counted = reports.uncancelled_per_event(large, "tno")
     assert counted.first()["n_uncancelled"] == 1000
     assert "REPARTITION_BY_NUM" in counted._jdf.queryExecution().toString()
+
+
+def test_audited_tickets_are_restored_in_small_parts(large):
+    kept = large.replace(ticket=large.ticket.where("tno > 1000"))
+    new, out = inserts.restore_audited_tickets(kept)
+    assert {(r["status"], r["reason"]): r["count"] for r in out.groupBy("status", "reason").count().collect()} == {
+        ("applied", None): 400, ("rejected", "ticket_fk_sno"): 100
+    }
+    assert new.ticket.count() == 1400
