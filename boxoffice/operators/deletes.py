@@ -136,13 +136,14 @@ def delete_events(
         raise ValueError("match must be 'ecode' or 'tno'")
     req = _mark_first(requests, "ecode")
     keys = req.where(F.col("ecode").isNotNull()).select("ecode").distinct()
-    tickets = t.ticket.join(keys, "ecode", "left_semi")
-    flagged = req.join(_flag(t.event.join(keys, "ecode", "left_semi"), "ecode", "exists"), "ecode", "left").join(
-        _counts_for(tickets, "ecode", keys, "n_held"), "ecode", "left"
-    )
+    flagged = req.join(_flag(t.event.join(keys, "ecode", "left_semi"), "ecode", "exists"), "ecode", "left")
     applied = F.col("exists").isNotNull() & F.col("is_first")
-    decided = flagged.select("seq", "ecode", F.when(applied, F.lit("applied")).otherwise(F.lit("noop")).alias("status"), "n_held")
-    deleted = decided.where(F.col("status") == "applied").select("ecode")
+    decided = cut_lineage(flagged.select("seq", "ecode", F.when(applied, F.lit("applied")).otherwise(F.lit("noop")).alias("status")))
+    # Codes of stored events have four characters, so there are few enough to broadcast.
+    # Tickets then stay where they are, however many a busy event has.
+    deleted = F.broadcast(decided.where(F.col("status") == "applied").select("ecode"))
+    tickets = t.ticket.join(deleted, "ecode", "left_semi")
+    held = tickets.groupBy("ecode").agg(F.count(F.lit(1)).alias("n_held"))
 
     if match == "ecode":
         quiet = t.cancel.select("ecode").distinct()
@@ -151,15 +152,14 @@ def delete_events(
         if audit_sno is None:
             to_log = to_log.where(F.col("sno").isNotNull())
     else:
-        to_log = spread_join(tickets, deleted, ["ecode"]).where(F.col("sno").isNotNull()).join(
-            t.cancel.select("tno").distinct(), "tno", "left_anti"
-        )
+        owned = t.ticket.join(deleted, "ecode").where(F.col("sno").isNotNull())
+        to_log = join_in_parts(owned, t.cancel.select("tno").distinct(), ["tno"], "left_anti", t.ticket.count())
         holder = F.col("sno")
     audit = to_log.select(
         "tno", "ecode", holder.alias("sno"), F.lit(as_of).cast("timestamp_ntz").alias("cdate"), F.lit(ADMIN).alias("cuser")
     )
     logged = audit.groupBy("ecode").agg(F.count(F.lit(1)).alias("n_logged"))
-    outcomes = decided.join(logged, "ecode", "left").select(
+    outcomes = decided.join(held, "ecode", "left").join(logged, "ecode", "left").select(
         "seq",
         "ecode",
         "status",

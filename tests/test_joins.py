@@ -101,3 +101,9 @@ def test_audited_tickets_are_restored_in_small_parts(large):
         ("applied", None): 400, ("rejected", "ticket_fk_sno"): 100
     }
     assert new.ticket.count() == 1400
+
+
+def test_events_are_deleted_in_small_parts(spark, large):
+    new, out = deletes.delete_events(large, spark.createDataFrame([(1, "Q100")], "seq long, ecode string"), match="tno", audit_sno=None)
+    assert out.select("status", "n_logged", "n_tickets_deleted").first() == ("applied", 1000, 2000)
+    assert largest_part(new.cancel.where("cuser = 'admin'")) < 150
