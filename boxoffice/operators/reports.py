@@ -25,6 +25,11 @@ def _cancelled_tnos(t: Tables) -> DataFrame:
     return t.cancel.select("tno").distinct()
 
 
+def _flag_cancelled(t: Tables, tickets: DataFrame) -> DataFrame:
+    """`tickets` with `is_cancelled`: 1 if a cancellation row carries their number, else null."""
+    return join_in_parts(tickets, _cancelled_tnos(t).withColumn("is_cancelled", F.lit(1)), ["tno"], "left", t.ticket.count())
+
+
 def _cancel_copies(t: Tables) -> DataFrame:
     """Cancellation rows per ticket number: (tno, n_copies)."""
     return t.cancel.groupBy("tno").agg(F.count(F.lit(1)).alias("n_copies"))
@@ -32,7 +37,7 @@ def _cancel_copies(t: Tables) -> DataFrame:
 
 def _tickets_of_known_holders(t: Tables) -> DataFrame:
     """Tickets whose holder exists in the spectator table (NULL holders drop out)."""
-    return t.ticket.join(t.spectator.select("sno"), "sno", "left_semi")
+    return join_in_parts(t.ticket, t.spectator.select("sno"), ["sno"], "left_semi", t.ticket.count())
 
 
 def joined_ticket_counts(t: Tables, with_cancelled: bool = False) -> DataFrame:
@@ -44,7 +49,7 @@ def joined_ticket_counts(t: Tables, with_cancelled: bool = False) -> DataFrame:
     tickets = _tickets_of_known_holders(t)
     if not with_cancelled:
         return tickets.groupBy("ecode").agg(F.count(F.lit(1)).alias("n"))
-    flagged = tickets.join(_cancelled_tnos(t).withColumn("is_cancelled", F.lit(1)), "tno", "left")
+    flagged = _flag_cancelled(t, tickets)
     return flagged.groupBy("ecode").agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum("is_cancelled"), F.lit(0)).cast("long").alias("n_cancelled"),
@@ -130,9 +135,7 @@ SELECT ecode, edesc, "count", "rank" FROM ranked WHERE "rank" <= 10
 
 def event_sales_summary(t: Tables) -> DataFrame:
     """Per event: capacity, issued, cancelled by own number, valid, and whether issued exceeds capacity."""
-    flagged = t.ticket.where(F.col("ecode").isNotNull()).join(
-        _cancelled_tnos(t).withColumn("is_cancelled", F.lit(1)), "tno", "left"
-    )
+    flagged = _flag_cancelled(t, t.ticket.where(F.col("ecode").isNotNull()))
     per_event = flagged.groupBy("ecode").agg(
         F.count(F.lit(1)).alias("issued"),
         F.coalesce(F.sum("is_cancelled"), F.lit(0)).cast("long").alias("cancelled"),
@@ -288,11 +291,8 @@ WHERE t.ecode IN (SELECT ecode FROM event_catalog)
 
 def valid_tickets_by_tno(t: Tables) -> DataFrame:
     """Tickets of existing events whose own number appears in no cancellation row."""
-    return (
-        t.ticket.join(t.event.select("ecode"), "ecode", "left_semi")
-        .join(_cancelled_tnos(t), "tno", "left_anti")
-        .select("tno", "ecode", "sno")
-    )
+    of_events = t.ticket.join(t.event.select("ecode"), "ecode", "left_semi")
+    return join_in_parts(of_events, _cancelled_tnos(t), ["tno"], "left_anti", t.ticket.count()).select("tno", "ecode", "sno")
 
 
 VALID_TICKETS_BY_TNO_SQL = """
@@ -369,8 +369,7 @@ FROM spectator_roll s LEFT JOIN ticket_book t ON t.sno = s.sno GROUP BY s.sno
 def spectator_has_valid_tickets(t: Tables) -> DataFrame:
     """Whether each spectator holds a ticket whose number has no cancellation row."""
     holders = (
-        t.ticket.where(F.col("sno").isNotNull())
-        .join(_cancelled_tnos(t), "tno", "left_anti")
+        join_in_parts(t.ticket.where(F.col("sno").isNotNull()), _cancelled_tnos(t), ["tno"], "left_anti", t.ticket.count())
         .select("sno")
         .distinct()
         .withColumn("has_valid", F.lit(True))
@@ -390,9 +389,7 @@ FROM spectator_roll s
 
 def spectator_activity_summary(t: Tables) -> DataFrame:
     """Per spectator: tickets, tickets cancelled by number, valid ones, and whether deletion is allowed."""
-    flagged = t.ticket.where(F.col("sno").isNotNull()).join(
-        _cancelled_tnos(t).withColumn("is_cancelled", F.lit(1)), "tno", "left"
-    )
+    flagged = _flag_cancelled(t, t.ticket.where(F.col("sno").isNotNull()))
     per_holder = flagged.groupBy("sno").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_cancelled"), F.lit(0)).alias("c")
     )
@@ -427,9 +424,8 @@ def uncancelled_per_event(t: Tables, match: str = "sno") -> DataFrame:
     """
     if match not in ("sno", "tno"):
         raise ValueError("match must be 'sno' or 'tno'")
-    rows = t.ticket.count()
-    held = join_in_parts(t.ticket.where(F.col("ecode").isNotNull()), t.spectator.select("sno"), ["sno"], "left_semi", rows)
-    uncancelled = join_in_parts(held, t.cancel.select(match).distinct(), [match], "left_anti", rows)
+    held = _tickets_of_known_holders(t).where(F.col("ecode").isNotNull())
+    uncancelled = join_in_parts(held, t.cancel.select(match).distinct(), [match], "left_anti", t.ticket.count())
     counts = uncancelled.groupBy("ecode").agg(F.count(F.lit(1)).alias("n"))
     return t.event.select("ecode").join(counts, "ecode", "left").select(
         "ecode", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_uncancelled")

@@ -107,3 +107,11 @@ def test_events_are_deleted_in_small_parts(spark, large):
     new, out = deletes.delete_events(large, spark.createDataFrame([(1, "Q100")], "seq long, ecode string"), match="tno", audit_sno=None)
     assert out.select("status", "n_logged", "n_tickets_deleted").first() == ("applied", 1000, 2000)
     assert largest_part(new.cancel.where("cuser = 'admin'")) < 150
+
+
+def test_reports_by_ticket_number_join_in_small_parts(large):
+    assert [r["all_cancelled"] for r in reports.all_tickets_cancelled(large, "tno").collect()] == [False]
+    valid = reports.valid_tickets_by_tno(large)
+    assert valid.count() == 1000 and largest_part(valid) < 150
+    sales = reports.event_sales_summary(large).select("issued", "cancelled", "valid")
+    assert sales.first() == (2000, 1000, 1000)
