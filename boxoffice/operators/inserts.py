@@ -26,7 +26,7 @@ from boxoffice.functions.columns import (
     parse_ymd,
     too_long,
 )
-from boxoffice.operators.joins import join_in_parts
+from boxoffice.operators.joins import join_in_parts, looked_up
 from boxoffice.schema import TEXT_LEN, Tables
 from boxoffice.session import cut_lineage
 from boxoffice.sources.commands import requests_of
@@ -159,9 +159,10 @@ def insert_tickets(t: Tables, candidates: DataFrame) -> tuple[Tables, DataFrame]
     First failing rule: 'not_null' (no number), 'value_too_long' (code over 4),
     'ticket_pkey' (number taken), 'ticket_composite_spec_event' (event and
     holder pair taken; pairs with a NULL never conflict), 'ticket_fk_ecode',
-    'ticket_fk_sno' (NULL references pass).  Two keys interact, so acceptance
-    runs in rounds: each round accepts every remaining valid candidate that
-    comes first on both its number and its pair, then drops the candidates
+    'ticket_fk_sno' (NULL references pass).  Candidates that share neither number
+    nor pair with another ticket are decided by themselves.  Among the others two keys
+    interact, so acceptance runs in rounds: each round accepts every remaining valid
+    candidate that comes first on both its number and its pair, then drops the candidates
     those accepted ones block.  The first remaining candidate is always
     accepted, so the rounds end.  Outcomes: (tno, ecode, sno, ord, status, reason).
     """
@@ -174,17 +175,34 @@ def insert_tickets(t: Tables, candidates: DataFrame) -> tuple[Tables, DataFrame]
     # Only stored tickets that a candidate could collide with are shuffled further.
     rows = t.ticket.count()
     pairs = t.ticket.select("ecode", "sno").where(has_pair)
-    stored_pairs = join_in_parts(pairs, cands.select("ecode", "sno"), ["ecode", "sno"], "left_semi", rows).distinct()
-    stored_numbers = join_in_parts(t.ticket.select("tno"), cands.select("tno"), ["tno"], "left_semi", rows).distinct()
-    flagged = (
-        cands.join(stored_numbers.withColumn("tno_stored", F.lit(True)), "tno", "left")
-        .join(t.event.select("ecode", F.lit(True).alias("ev")), "ecode", "left")
-        .join(t.spectator.select("sno", F.lit(True).alias("sp")), "sno", "left")
+    stored_pairs = cut_lineage(join_in_parts(pairs, cands.select("ecode", "sno"), ["ecode", "sno"], "left_semi", rows).distinct())
+    stored_numbers = cut_lineage(join_in_parts(t.ticket.select("tno"), cands.select("tno"), ["tno"], "left_semi", rows).distinct())
+
+    def shared(key: list[str], stored: DataFrame, name: str) -> DataFrame:
+        """Values of `key` that several candidates or a stored ticket hold."""
+        often = cands.select(*key).dropna().groupBy(*key).count().where("count > 1").select(*key)
+        return looked_up(often.unionByName(stored.select(*key)).distinct().withColumn(name, F.lit(True)))
+
+    def missing(key: str, known: DataFrame, name: str) -> DataFrame:
+        named = cands.select(key).dropna().distinct()
+        return looked_up(named.join(known.select(key), key, "left_anti").withColumn(name, F.lit(True)))
+
+    checked = (
+        cands.join(shared(["tno"], stored_numbers, "same_tno"), "tno", "left")
+        .join(shared(["ecode", "sno"], stored_pairs, "same_pair"), ["ecode", "sno"], "left")
+        .join(missing("ecode", t.event, "no_event"), "ecode", "left")
+        .join(missing("sno", t.spectator, "no_holder"), "sno", "left")
+        .withColumns({"ev_ok": F.col("no_event").isNull(), "sp_ok": F.col("no_holder").isNull()})
+    )
+    contested = F.coalesce("same_tno", "same_pair").isNotNull()
+    alone = checked.where(~contested).withColumn(
+        "reason", F.coalesce("early", first_reason((~F.col("ev_ok"), "ticket_fk_ecode"), (~F.col("sp_ok"), "ticket_fk_sno")))
+    )
+    flagged = cut_lineage(
+        cut_lineage(checked.where(contested).select(*cands.columns, "ev_ok", "sp_ok"))
+        .join(stored_numbers.withColumn("tno_stored", F.lit(True)), "tno", "left")
         .join(stored_pairs.withColumn("in_book", F.lit(True)), ["ecode", "sno"], "left")
-        .withColumn("ev_ok", F.col("ecode").isNull() | F.col("ev").isNotNull())
-        .withColumn("sp_ok", F.col("sno").isNull() | F.col("sp").isNotNull())
     )
-    flagged = cut_lineage(flagged)
     remaining = flagged.where(
         F.col("early").isNull() & F.col("tno_stored").isNull() & F.col("in_book").isNull() & F.col("ev_ok") & F.col("sp_ok")
     ).select("tno", "ecode", "sno", "ord", has_pair.alias("has_pair"))
@@ -229,7 +247,9 @@ def insert_tickets(t: Tables, candidates: DataFrame) -> tuple[Tables, DataFrame]
         F.when(F.col("accepted").isNotNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
         F.when(F.col("accepted").isNull(), F.when(reason == "__early", F.col("early")).otherwise(reason)).alias("reason"),
     )
-    ticket = t.ticket.unionByName(accepted.select("tno", "ecode", "sno"))
+    status = F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("status")
+    outcomes = outcomes.unionByName(alone.select("tno", F.coalesce("ecode", "raw_ecode").alias("ecode"), "sno", "ord", status, "reason"))
+    ticket = t.ticket.unionByName(accepted.select("tno", "ecode", "sno")).unionByName(alone.where("reason is null").select("tno", "ecode", "sno"))
     return t.replace(ticket=ticket), outcomes
 
 

@@ -45,7 +45,8 @@ def _unread(raw: str, value: str):
     return F.col(raw).isNotNull() & F.col(value).isNull()
 
 
-def _judged(checked: DataFrame, key: str, stored_keys: DataFrame, duplicate: str) -> DataFrame:
+def _judged(checked: DataFrame, table: str, key: str, stored_keys: DataFrame, duplicate: str) -> DataFrame:
+    checked = checked.select("stmt_no", *STORED[table][1].fieldNames(), "reason")
     decided = first_new_key(checked, stored_keys, key, ["stmt_no"])
     return cut_lineage(decided.withColumn("reason", F.when(F.col("dup"), F.lit(duplicate)).otherwise(F.col("reason"))))
 
@@ -75,7 +76,7 @@ def judge_events(inserts: DataFrame, stored: DataFrame) -> DataFrame:
         (breaks_etime("etime"), "check_etime"),
     )
     checked = typed.withColumn("emax", emax).withColumn("reason", reason)
-    return _judged(checked, "ecode", stored.select("ecode"), "pk_event_ecode")
+    return _judged(checked, "event", "ecode", stored.select("ecode"), "pk_event_ecode")
 
 
 def judge_spectators(inserts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def judge_spectators(inserts: DataFrame, stored: DataFrame) -> DataFrame:
         (too_long("raw_sname", TEXT_LEN), "value_too_long"),
         (too_long("raw_semail", TEXT_LEN), "value_too_long"),
     )
-    return _judged(typed.withColumn("reason", reason), "sno", stored.select("sno"), "spectator_pkey")
+    return _judged(typed.withColumn("reason", reason), "spectator", "sno", stored.select("sno"), "spectator_pkey")
 
 
 def judge_cancellations(inserts: DataFrame, now: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from boxoffice.operators.seed_script import load_inserts
 from boxoffice.sources.insert_scripts import parse_inserts, read_statements
 
@@ -60,3 +63,29 @@ def test_statements_in_several_files(spark, tmp_path):
     (tmp_path / "b.sql").write_text("insert into t values (';''');")
     found = parse_inserts(read_statements(spark, str(tmp_path))).orderBy("stmt_no").collect()
     assert [(r.table_name, r.fields) for r in found] == [("t", ["a\r\nb"]), ("t", [";'"])]
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are read in blocks of a few statements each."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_statements_stay_where_they_are_read(spark, tmp_path, small_blocks):
+    (tmp_path / "a.sql").write_text("".join(f"insert into t values ({i});\n" for i in range(1, 301)))
+    found = read_statements(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    # A shuffle would deal them to fewer tasks than there are blocks.
+    assert len({r.task for r in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [(r.stmt_no, r.statement.strip()) for r in found] == [(i, f"insert into t values ({i})") for i in range(1, 301)]
+
+
+def test_texts_with_semicolons_across_blocks(spark, tmp_path, small_blocks):
+    texts = [f"{i};" + "it's; \n" * (i % 90) for i in range(200)]
+    for name, part in {"a": texts[:120], "b": texts[120:]}.items():
+        script = "".join("insert into t values ('{}');\n".format(t.replace("'", "''")) for t in part)
+        (tmp_path / f"{name}.sql").write_text(script + f"-- end of {name}\n")
+    found = parse_inserts(read_statements(spark, str(tmp_path))).orderBy("stmt_no").collect()
+    assert [(r.stmt_no, r.fields) for r in found[:-1]] == [(i, [t]) for i, t in enumerate(texts, 1)]
+    assert (found[-1].stmt_no, found[-1].table_name) == (201, "")
