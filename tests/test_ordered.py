@@ -42,3 +42,19 @@ def test_asof_last_and_sum_match_a_scan(spark):
         before = [e for e in events if e[0] == key and e[1] < t]
         assert last[qid] == ((True, max(before, key=lambda e: e[1])[3]) if before else (False, None))
         assert sums[qid] == sum(e[2] for e in before)
+
+
+def test_small_ranges_are_merged(spark):
+    """A few rows don't take as many tasks as a large table would."""
+    from boxoffice.operators.asof import _ranged
+
+    queries = spark.createDataFrame([(k % 7, k, k) for k in range(50)], "key long, t long, qid long")
+    events = spark.createDataFrame([(k % 7, k, k) for k in range(50)], "key long, t long, v long")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        ranged = _ranged(queries, events, ["key"], "t", ["v"], None)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert ranged.count() == 100
+    assert ranged.rdd.getNumPartitions() < 50
