@@ -58,3 +58,19 @@ def test_small_ranges_are_merged(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert ranged.count() == 100
     assert ranged.rdd.getNumPartitions() < 50
+
+
+def test_asof_last_shuffles_rows_by_key_once(spark):
+    """What earlier partitions hold is one row for each of them, so keys are not exchanged again to find it."""
+    from boxoffice.operators.asof import asof_last
+
+    # Made-up timeline: one key spans all partitions, and some rows have no key.
+    ev = spark.range(600).selectExpr("if(id % 50 = 0, null, if(id < 500, 'hot', concat('k', id))) as key", "id * 2 as t", "id as v")
+    q = spark.range(0, 1200, 7).selectExpr("if(id % 2 = 0, 'hot', concat('k', id div 2)) as key", "id as t")
+    looked = asof_last(q, ev, ["key"], "t", ["v"], partitions=5)
+    events = [r for r in ev.collect() if r.key is not None]
+    for r in looked.collect():
+        assert r.last_v == max((e.v for e in events if e.key == r.key and e.t < r.t), default=None)
+        assert r.found == (r.last_v is not None)
+    plan = looked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len([line for line in plan.split("\n") if "hashpartitioning" in line and "key" in line]) == 1
