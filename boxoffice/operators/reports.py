@@ -250,12 +250,11 @@ def ticket_status(t: Tables) -> DataFrame:
     on ticket number even when one number was logged very many times; the
     copies are then restored locally with `explode`.
     """
-    joined = t.ticket.join(t.event.select("ecode"), "ecode", "left_semi").join(
-        t.spectator.select("sno", "sname"), "sno"
-    )
-    with_copies = joined.join(_cancel_copies(t), "tno", "left")
+    with_copies = t.ticket.join(t.event.select("ecode"), "ecode", "left_semi").join(_cancel_copies(t), "tno", "left")
+    # Names come last, so that they are not shuffled once more with the tickets.
+    joined = with_copies.join(t.spectator.select("sno", "sname"), "sno")
     matched = F.col("n_copies").isNotNull()
-    return with_copies.select(
+    return joined.select(
         "tno",
         "sname",
         "ecode",
