@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxoffice.operators.seed_script import load_inserts
+from boxoffice.plans import files
 from boxoffice.sources.insert_scripts import parse_inserts, read_statements
 
 SCRIPT = """-- events
@@ -89,3 +90,19 @@ def test_texts_with_semicolons_across_blocks(spark, tmp_path, small_blocks):
     found = parse_inserts(read_statements(spark, str(tmp_path))).orderBy("stmt_no").collect()
     assert [(r.stmt_no, r.fields) for r in found[:-1]] == [(i, [t]) for i, t in enumerate(texts, 1)]
     assert (found[-1].stmt_no, found[-1].table_name) == (201, "")
+
+
+def test_rejected_statements_keep_their_text_without_reading_the_script_again(spark, tmp_path, monkeypatch):
+    written, write = {}, files.write_frames
+    monkeypatch.setattr(files, "write_frames", lambda spark, job, frames, run_dir: written.update(frames) or write(spark, job, frames, run_dir))
+    # Made-up statements: one that repeats a key, one with a semicolon and a line break in its text, one of another kind.
+    spectators = ["insert into spectator values (1, 'Ann', 'a@mail.com')", "insert into spectator values (1, 'B;\no', null)"]
+    (tmp_path / "seed.sql").write_text(";\n".join([*spectators, "drop table event", "insert into nothing values (1)"]) + ";\n")
+    outcomes = files.load_seed_script(spark, str(tmp_path), "2024-06-15 00:00:00")
+    assert {r.stmt_no: r.reason for r in outcomes.collect()} == {1: None, 2: "spectator_pkey", 3: "malformed", 4: "malformed"}
+    quarantine = written["quarantine"]
+    found = {(r.stmt_no, r.table_name, r.statement.strip(), r.reason) for r in quarantine.collect()}
+    assert found == {
+        (2, "spectator", spectators[1], "spectator_pkey"), (3, "", "drop table event", "malformed"), (4, "nothing", "insert into nothing values (1)", "malformed")
+    }
+    assert not [path for path in quarantine.inputFiles() if path.endswith(".sql")]
